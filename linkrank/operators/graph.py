@@ -59,16 +59,21 @@ def build_graph(
     n: int,
     partitions: int | None = None,
     split_heavy: bool = True,
+    pages_partitioned: bool = False,
 ) -> LinkGraph:
     """Prepare ``pages`` (``id, title``, titles distinct) and ``entries``.
 
     ``entries`` holds ``src, dst``: the source page id and the target title
-    of every link entry, repeats included.  ``n`` is the divisor N.
+    of every link entry, repeats included.  ``n`` is the divisor N.  With
+    ``pages_partitioned`` the pages are already materialised and
+    hash-partitioned by ``id`` into ``partitions`` parts.
     """
     spark = pages.sparkSession
     p = default_partitions(spark, partitions)
 
-    names = cut_lineage(pages.select("id", "title").repartition(p, "id"))
+    names = pages.select("id", "title")
+    if not pages_partitioned:
+        names = cut_lineage(names.repartition(p, "id"))
 
     # Collapse repeated (source, target) entries, then resolve targets.
     pairs = (
@@ -103,10 +108,10 @@ def build_graph(
     heavy_ids = None
     heavy_edges = None
     if split_heavy:
-        total_rows = vertices.agg(F.sum("rows")).first()[0] or 0
-        limit = max(1, math.ceil(total_rows / p))
+        total_rows, widest = vertices.agg(F.sum("rows"), F.max("rows")).first()
+        limit = max(1, math.ceil((total_rows or 0) / p))
         heavy = vertices.where(F.col("rows") > F.lit(limit)).select("id")
-        if heavy.limit(1).count() > 0:
+        if (widest or 0) > limit:
             heavy_ids = cut_lineage(heavy.coalesce(1))
             heavy_edges = cut_lineage(
                 resolved_edges.join(F.broadcast(heavy_ids.withColumnRenamed("id", "src")), "src")

@@ -60,7 +60,8 @@ def vote_sums(graph: LinkGraph, state: DataFrame) -> DataFrame:
 def damped_update(votes: DataFrame | str, n: int, params: RankParams) -> F.Column:
     """``teleport / N + damping * votes`` with missing votes counted as 0."""
     v = F.col(votes) if isinstance(votes, str) else votes
-    return F.lit(params.teleport / n) + F.lit(params.damping) * F.coalesce(v, F.lit(0.0))
+    base = params.teleport / n if n else 0.0
+    return F.lit(base) + F.lit(params.damping) * F.coalesce(v, F.lit(0.0))
 
 
 def rank_step(graph: LinkGraph, state: DataFrame, params: RankParams = RankParams()) -> DataFrame:

@@ -58,10 +58,8 @@ def rank_lines(
     """
     spark = lines.sparkSession
     refuse_existing(spark, output)
-    lines = cut_lineage(lines)
-    counted = cut_lineage(count_lines(lines))
-    n = counted.first()["n"]
-    write_page_count(counted, f"{output}/num_nodes")
+    n = lines.count()
+    write_page_count(spark.createDataFrame([(n,)], "n bigint"), f"{output}/num_nodes")
     run = start_run(crawl_pages(lines), n, params)
 
     def save(k: int, _state: DataFrame) -> None:

@@ -61,9 +61,11 @@ def page_table(adjacency: DataFrame, graph_partitions: int) -> DataFrame:
     return cut_lineage(adjacency.select("id", "title", "links").repartition(graph_partitions, "id"))
 
 
-def graph_from_pages(pages: DataFrame, n: int, partitions: int | None = None) -> LinkGraph:
-    """Prepare a graph from ``id, title, links`` pages."""
-    return build_graph(pages.select("id", "title"), entries_from_adjacency(pages), n, partitions)
+def graph_from_pages(pages: DataFrame, n: int, partitions: int) -> LinkGraph:
+    """Prepare a graph from a page table made by :func:`page_table`."""
+    return build_graph(
+        pages.select("id", "title"), entries_from_adjacency(pages), n, partitions, pages_partitioned=True
+    )
 
 
 def crawl_pages(lines: DataFrame) -> DataFrame:
