@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import cut_lineage, partitions as default_partitions
+from linkrank.session import cut_lineage, partitioned_checkpoint, partitions as default_partitions
 
 
 @dataclass
@@ -73,7 +73,7 @@ def build_graph(
 
     names = pages.select("id", "title")
     if not pages_partitioned:
-        names = cut_lineage(names.repartition(p, "id"))
+        names = partitioned_checkpoint(names, "id", p)
 
     # Collapse repeated (source, target) entries, then resolve targets.
     pairs = (
@@ -83,7 +83,11 @@ def build_graph(
     )
     lookup = names.select(F.col("title").alias("dst_title"), F.col("id").alias("dst"))
     resolved = pairs.join(lookup, "dst_title", "left").select("src", "dst", "mult")
+    # Materialise with adaptive execution on, so a hub target that holds a
+    # large share of all entries is split by the skew-join handling; the
+    # lineage cuts below only repartition and aggregate this result.
     resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+    resolved.count()
 
     per_src = resolved.groupBy("src").agg(
         F.sum("mult").alias("deg"),

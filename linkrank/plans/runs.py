@@ -12,7 +12,7 @@ from linkrank.operators.adjacency import dedupe_pages, parse_adjacency
 from linkrank.operators.graph import LinkGraph, build_graph, entries_from_adjacency
 from linkrank.operators.rank import initial_state, run_steps, titled
 from linkrank.params import RankParams
-from linkrank.session import cut_lineage, partitions as default_partitions
+from linkrank.session import cut_lineage, partitioned_checkpoint, partitions as default_partitions
 
 
 @dataclass
@@ -58,7 +58,7 @@ class RankRun:
 
 def page_table(adjacency: DataFrame, graph_partitions: int) -> DataFrame:
     """``id, title, links`` partitioned by ``id``, materialised once."""
-    return cut_lineage(adjacency.select("id", "title", "links").repartition(graph_partitions, "id"))
+    return partitioned_checkpoint(adjacency.select("id", "title", "links"), "id", graph_partitions)
 
 
 def graph_from_pages(pages: DataFrame, n: int, partitions: int) -> LinkGraph:

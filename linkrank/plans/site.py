@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import profile
-from linkrank.operators.graph import build_graph
-from linkrank.operators.rank import initial_state
 from linkrank.operators.report import filter_significant, rank_order, snapshots, top_rows
-from linkrank.operators.site import distinct_links, site_adjacency as adjacency_of, site_entries, winning_pages
+from linkrank.operators.site import distinct_links, site_entries, winning_hosts, winning_pages
+from linkrank.operators.site import site_adjacency as adjacency_of
 from linkrank.operators.sketches import approx_distinct, frequent_items, quantile_rows
 from linkrank.params import RankParams
-from linkrank.plans.runs import RankRun, resume_run
+from linkrank.plans.runs import RankRun, resume_run, start_run
 from linkrank.session import cut_lineage, partitions, run_folder
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import read_rank_state_text, write_rank_state, write_ranking
@@ -113,21 +112,11 @@ def site_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_run_start(spark: SparkSession, data_dir: str) -> RankRun:
-    """Prepared site graph (ids are winning page ids) at iteration 0."""
+    """Prepared site graph at iteration 0; page ids are the winning page ids."""
     pages, links = _tables(spark, data_dir)
     n = pages.count()
-    winners = winning_pages(pages)
-    entries = site_entries(pages, links).select(F.col("src_id").alias("src"), "dst")
-    graph = build_graph(winners.select(F.col("page_id").alias("id"), "title"), entries, n)
-    run = RankRun(graph, PARAMS)
-    run.states[0] = initial_state(graph)
-    return run
-
-
-def site_pages_with_links(spark: SparkSession, data_dir: str, p: int) -> DataFrame:
-    """``id, title, links`` of the site graph, partitioned by id (for state files)."""
-    adj = site_adjacency(spark, data_dir).select(F.col("page_id").alias("id"), "title", "links")
-    return cut_lineage(adj.repartition(p, "id"))
+    adjacency = adjacency_of(pages, links).select(F.col("page_id").alias("id"), "title", "links")
+    return start_run(adjacency, n, PARAMS)
 
 
 def site_rank_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +127,6 @@ def site_rank_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "site_rank_run")
     run = site_run_start(spark, data_dir)
-    run.pages = site_pages_with_links(spark, data_dir, run.graph.partitions)
 
     def save(k: int, _state: DataFrame) -> None:
         write_rank_state(run.with_links(k), f"{out}/states/iter{k}")
@@ -160,7 +148,6 @@ def site_rank_restart(spark: SparkSession, data_dir: str, stop_after: int = 3) -
     """
     out = run_folder(spark, "site_rank_restart")
     first = site_run_start(spark, data_dir)
-    first.pages = site_pages_with_links(spark, data_dir, first.graph.partitions)
 
     def save(k: int, _state: DataFrame) -> None:
         write_rank_state(first.with_links(k), f"{out}/states/iter{k}")
@@ -189,7 +176,7 @@ def host_rank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``host, pages, total_rank, max_rank`` of the iteration-8 site ranks."""
     pages, _ = _tables(spark, data_dir)
     run = site_run_start(spark, data_dir).extend(PARAMS.iterations)
-    hosts = winning_pages(pages).select(F.col("page_id").alias("id"), "host")
+    hosts = winning_hosts(pages).select(F.col("page_id").alias("id"), "host")
     return (
         run.states[run.last()]
         .join(hosts, "id")

@@ -10,6 +10,7 @@ import contextlib
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,6 +65,21 @@ def _adaptive_off(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+def partitioned_checkpoint(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Materialise ``df`` hash-partitioned by ``key`` into ``parts`` parts.
+
+    ``df`` itself runs with adaptive execution (skew-join splitting,
+    runtime join selection) and is cached; only the final repartition and
+    the checkpoint run without it, so the result reports its partitioning.
+    """
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    staged.count()
+    try:
+        return cut_lineage(staged.repartition(parts, key))
+    finally:
+        staged.unpersist()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint and keep its partitioning.
 
