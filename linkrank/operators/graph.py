@@ -75,12 +75,9 @@ def build_graph(
     if not pages_partitioned:
         names = partitioned_checkpoint(names, "id", p)
 
-    # Collapse repeated (source, target) entries, then resolve targets.
-    pairs = (
-        entries.repartition(p, "src")
-        .groupBy("src", F.col("dst").alias("dst_title"))
-        .agg(F.count(F.lit(1)).alias("mult"))
-    )
+    # Collapse repeated (source, target) entries, then resolve targets.  Entries
+    # exploded from a page table partitioned by id need no exchange here.
+    pairs = entries.groupBy("src", F.col("dst").alias("dst_title")).agg(F.count(F.lit(1)).alias("mult"))
     lookup = names.select(F.col("title").alias("dst_title"), F.col("id").alias("dst"))
     resolved = pairs.join(lookup, "dst_title", "left").select("src", "dst", "mult")
     # Materialise with adaptive execution on, so a hub target that holds a

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import LinkGraph
 from linkrank.params import RankParams
-from linkrank.session import cut_lineage
+from linkrank.session import cut_lineage, run_folder
 
 
 def initial_state(graph: LinkGraph) -> DataFrame:
@@ -102,3 +102,45 @@ def run_steps(
 def titled(graph: LinkGraph, state: DataFrame) -> DataFrame:
     """``id, title, rank`` (co-partitioned join, no exchange)."""
     return state.join(graph.names, "id").select("id", "title", "rank")
+
+
+def run_until_stable(
+    graph: LinkGraph,
+    state: DataFrame,
+    tolerance: float,
+    max_steps: int,
+    params: RankParams = RankParams(),
+    folder: str | None = None,
+    reset_every: int = 10,
+) -> tuple[DataFrame, int]:
+    """Step until the L1 change of one step is below ``tolerance``.
+
+    Returns the state after the first such step (or after ``max_steps``)
+    and its step number.  Each step's checkpoint carries the per-page
+    change, so the convergence test reads one checkpoint and joins nothing.
+
+    A checkpoint still remembers the plan it came from (Spark keeps it for
+    size estimates), so a long loop would carry an ever longer chain of
+    plans.  Every ``reset_every`` steps the state is therefore written as
+    Parquet under ``folder`` and read back, which starts a fresh chain.
+    """
+    spark = state.sparkSession
+    folder = folder or run_folder(spark, "until-stable")
+    steps = 0
+    while steps < max_steps:
+        new = rank_step(graph, state, params)
+        prev = state.select("id", F.col("rank").alias("prev"))
+        moved = new.join(prev.hint("shuffle_hash"), "id").select(
+            "id", "rank", F.abs(F.col("rank") - F.col("prev")).alias("delta")
+        )
+        checked = cut_lineage(moved)
+        steps += 1
+        change = checked.agg(F.sum("delta")).first()[0]
+        state = checked.select("id", "rank")
+        if change is None or change < tolerance:
+            break
+        if steps % reset_every == 0:
+            path = f"{folder}/state-{steps}"
+            state.write.mode("errorifexists").parquet(path)
+            state = cut_lineage(spark.read.parquet(path).repartition(graph.partitions, "id"))
+    return state, steps

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import profile
 from linkrank.operators.adjacency import count_lines, dedupe_pages, out_degree, parse_adjacency
-from linkrank.operators.rank import edge_votes, rank_step
+from linkrank.operators.rank import edge_votes, run_until_stable
 from linkrank.operators.sketches import quantile_rows
-from linkrank.operators.report import filter_significant, rank_order, snapshots, top_per_group, top_rows
+from linkrank.operators.report import filter_significant, rank_order, top_per_group, top_rows
 from linkrank.params import RankParams
 from linkrank.plans.pipeline import rank_lines
 from linkrank.plans.runs import crawl_pages, crawl_run, start_run
@@ -191,19 +191,7 @@ def rank_until_stable(
     """Ranks at the first step whose L1 change is below ``tolerance``."""
     lines = crawl_lines(spark, data_dir)
     run = start_run(crawl_pages(lines), lines.count(), PARAMS)
-    state = run.states[0]
-    steps = 0
-    while steps < max_steps:
-        new = cut_lineage(rank_step(run.graph, state, PARAMS))
-        steps += 1
-        change = (
-            new.join(state.withColumnRenamed("rank", "prev"), "id")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("prev"))))
-            .first()[0]
-        )
-        state = new
-        if change is None or change < tolerance:
-            break
+    state, steps = run_until_stable(run.graph, run.states[0], tolerance, max_steps, PARAMS)
     run.states = {steps: state}
     return run.ranked(steps).select("title", "rank", F.lit(steps).cast("int").alias("steps"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -35,20 +36,40 @@ class RankRun:
     def last(self) -> int:
         return max(self.states)
 
-    def extend(self, steps: int, on_state: Callable[[int, DataFrame], None] | None = None) -> "RankRun":
+    def extend(
+        self,
+        steps: int,
+        on_state: Callable[[int, DataFrame], None] | None = None,
+        save_in_background: bool = True,
+    ) -> "RankRun":
         """Run ``steps`` more steps from the last state.
 
         ``on_state(k, state)`` runs once iteration ``k`` is recorded, so it
-        can use :meth:`ranked` and :meth:`with_links` for ``k``.
+        can use :meth:`ranked` and :meth:`with_links` for ``k``.  It only
+        reads the materialised state of ``k``, so by default it runs as a
+        concurrent Spark job while the next step computes; all of them have
+        finished, and any error is raised, when this method returns.
         """
+        pool = ThreadPoolExecutor(max_workers=2) if on_state and save_in_background else None
+        pending = []
 
         def record(k: int, state: DataFrame) -> None:
             self.states[k] = state
-            if on_state is not None:
+            if on_state is None:
+                return
+            if pool is None:
                 on_state(k, state)
-
-        k = self.last()
-        run_steps(self.graph, self.states[k], steps, self.params, first=k + 1, on_state=record)
+            else:
+                pending.append(pool.submit(on_state, k, state))
+
+        try:
+            k = self.last()
+            run_steps(self.graph, self.states[k], steps, self.params, first=k + 1, on_state=record)
+        finally:
+            if pool is not None:
+                pool.shutdown(wait=True)
+        for job in pending:
+            job.result()
         return self
 
     def with_links(self, k: int) -> DataFrame:

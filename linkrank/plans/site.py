@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import profile
-from linkrank.operators.report import filter_significant, rank_order, snapshots, top_rows
+from linkrank.operators.report import filter_significant, snapshots, top_rows
 from linkrank.operators.site import distinct_links, site_entries, winning_hosts, winning_pages
 from linkrank.operators.site import site_adjacency as adjacency_of
 from linkrank.operators.sketches import approx_distinct, frequent_items, quantile_rows
 from linkrank.params import RankParams
 from linkrank.plans.runs import RankRun, resume_run, start_run
-from linkrank.session import cut_lineage, partitions, run_folder
+from linkrank.session import cut_lineage, run_folder
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import read_rank_state_text, write_rank_state, write_ranking
 
