@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "significant_pages": state.significant_pages,
     "ranking_order": state.ranking_order,
     "rank_resume": state.rank_resume,
+    "state_drift": state.state_drift,
     # site graph
     "site_adjacency": site.site_adjacency,
     "site_in_degree": site.site_in_degree,
@@ -56,6 +57,7 @@ JOBS: dict[str, Job] = {
     "site_rank_run": site.site_rank_run,
     "site_rank_restart": site.site_rank_restart,
     "host_rank_totals": site.host_rank_totals,
+    "site_host_links": site.site_host_links,
     "approx_distinct_targets": site.approx_distinct_targets,
     "approx_inlink_quantiles": site.approx_inlink_quantiles,
     "approx_top_targets": site.approx_top_targets,

@@ -75,9 +75,10 @@ def site_wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the site graph, with the raw rows the ranking drops."""
     pages, links = _tables(spark, data_dir)
-    winners = winning_pages(pages)
-    unique = distinct_links(links)
-    entries = site_entries(pages, links)
+    # Each figure below reads these; materialise them once.
+    winners = cut_lineage(winning_pages(pages))
+    unique = cut_lineage(distinct_links(links).select("link_id", "src_page_id"))
+    entries = cut_lineage(site_entries(pages, links).select("src", "dst"))
     titles = winners.select(F.col("title").alias("dst"))
     flagged = entries.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")).join(
         titles.withColumn("is_page", F.lit(True)), "dst", "left"
@@ -221,3 +222,26 @@ def approx_top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.where(F.col("count_est") >= F.col("total") * F.lit(cut)).select(
         F.col("item").alias("dst_title"), F.col("count_est").alias("entries_est")
     )
+
+
+def site_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link flows between sites: ``src_host, dst_host, entries, src_pages, dst_pages``.
+
+    Counts kept link entries (winning fetch, one per ``link_id``) whose
+    target is a page title, grouped by the hosts of the source and target
+    pages' winning fetches, with the distinct source and target pages.
+    Shows which sites pass rank to which.
+    """
+    pages, links = _tables(spark, data_dir)
+    hosts = winning_hosts(pages)
+    entries = site_entries(pages, links).select("src_id", "dst")
+    src_hosts = hosts.select(F.col("page_id").alias("src_id"), F.col("host").alias("src_host"))
+    dst_hosts = hosts.select(F.col("title").alias("dst"), F.col("page_id").alias("dst_id"), F.col("host").alias("dst_host"))
+    flows = entries.join(src_hosts, "src_id").join(dst_hosts, "dst")
+    # Pre-aggregate per page pair so a hub pair of hosts sends few rows.
+    pairs = flows.groupBy("src_host", "dst_host", "src_id", "dst_id").agg(F.count(F.lit(1)).alias("c"))
+    return pairs.groupBy("src_host", "dst_host").agg(
+        F.sum("c").cast("bigint").alias("entries"),
+        F.count_distinct("src_id").alias("src_pages"),
+        F.count_distinct("dst_id").alias("dst_pages"),
+    )

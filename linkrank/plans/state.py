@@ -16,7 +16,7 @@ from linkrank.operators.report import filter_significant, rank_order, with_posit
 from linkrank.operators.votes import attach_votes, state_step, sum_votes
 from linkrank.operators.votes import link_votes as state_link_votes
 from linkrank.params import RankParams
-from linkrank.plans.runs import resume_run
+from linkrank.plans.runs import crawl_run, resume_run
 from linkrank.session import run_folder
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import write_lines, write_ranking
@@ -116,3 +116,27 @@ def rank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     report = filter_significant(run.ranked(last).select("title", "rank"), n, PARAMS)
     write_ranking(report, f"{out}/iter{last}.out")
     return run.with_links(last)
+
+
+def state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the saved state sits from a recomputation of the same iteration.
+
+    Recomputes the crawl run from ``crawl_lines`` up to the saved state's
+    iteration and sets both ranks side by side: ``title, iteration,
+    saved_rank, recomputed_rank, abs_diff``.  A title present on one side
+    only keeps a null on the other.  Worth checking before a run resumes
+    from a saved state.
+    """
+    saved = state_rows(spark, data_dir)
+    iteration = saved.agg(F.max("iteration")).first()[0]
+    lines = read_table(spark, data_dir, "crawl_lines")
+    run = crawl_run(lines, PARAMS, steps=iteration)
+    recomputed = run.ranked(iteration).select("title", F.col("rank").alias("recomputed_rank"))
+    both = saved.select("title", F.col("rank").alias("saved_rank")).join(recomputed, "title", "full")
+    return both.select(
+        "title",
+        F.lit(iteration).cast("int").alias("iteration"),
+        "saved_rank",
+        "recomputed_rank",
+        F.abs(F.col("saved_rank") - F.col("recomputed_rank")).alias("abs_diff"),
+    )
