@@ -165,18 +165,23 @@ def top_ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page of the iteration-8 report, its three largest vote sources."""
+    """For each page of the iteration-8 report, its three largest vote sources.
+
+    Source titles are attached where the votes are made (both sides are
+    partitioned by source id), and the best three sources per target are
+    kept before any exchange, so a hub page never gathers all of its
+    in-links in one task; only then are the targets matched to the report.
+    """
     run = crawl_run(crawl_lines(spark, data_dir), PARAMS)
     last = run.last()
+    src_names = run.graph.names.select(F.col("id").alias("src"), F.col("title").alias("src_title"))
+    votes = edge_votes(run.graph, run.states[last - 1]).join(src_names, "src")
+    best = top_per_group(votes, "dst", 3, [F.col("vote").desc(), F.col("src_title").asc()])
     reported = filter_significant(run.states[last], run.n, PARAMS).select(
         F.col("id").alias("dst"), F.col("rank").alias("rank_p")
     )
-    votes = edge_votes(run.graph, run.states[last - 1]).join(reported, "dst")
-    src_names = run.graph.names.select(F.col("id").alias("src"), F.col("title").alias("src_title"))
-    named = votes.join(src_names, "src")
-    best = top_per_group(named, "dst", 3, [F.col("vote").desc(), F.col("src_title").asc()])
     dst_names = run.graph.names.select(F.col("id").alias("dst"), "title")
-    return best.join(dst_names, "dst").select(
+    return best.join(reported, "dst").join(dst_names, "dst").select(
         "title",
         "place",
         F.col("src_title").alias("src"),

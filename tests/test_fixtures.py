@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkrank.operators.adjacency import parse_adjacency
 from linkrank.plans.pipeline import rank_lines
 from linkrank.sources.text import write_ranking
-from tests.graphs import F1, F2, F3, F4, F5, F6, F7, brute_force, lines_frame
+from linkrank.plans.runs import crawl_pages, start_run
+from tests.graphs import F1, F2, F3, F4, F5, F6, F7, brute_force, lines_frame, parse
 
 EXPECTED = {
     "F1": (F1, {"A": (0.250000005960464, 0.370440184297621), "B": (0.143750002980232, 0.200365604870237),
@@ -126,3 +127,30 @@ def test_brute_force_agrees_on_fixtures(spark, scratch):
             assert set(got) == set(expected[k])
             for t, r in expected[k].items():
                 assert got[t] == pytest.approx(r, rel=1e-12)
+
+
+def test_until_stable_matches_plain_loop(spark, scratch):
+    from linkrank.operators.rank import run_until_stable
+
+    lines = F6
+    ranks = brute_force(lines, 0)[0]
+    pages = {t: l for t, l in (parse(x) for x in lines)}
+    expected_steps = None
+    for k in range(1, 201):
+        votes = {t: 0.0 for t in pages}
+        for src, links in pages.items():
+            for dst in links:
+                if dst in votes:
+                    votes[dst] += ranks[src] / len(links)
+        new = {t: 0.15 / len(lines) + 0.8500000238418579 * votes[t] for t in pages}
+        change = sum(abs(new[t] - ranks[t]) for t in pages)
+        ranks = new
+        if change < 1e-9:
+            expected_steps = k
+            break
+    run = start_run(crawl_pages(lines_frame(spark, lines)), len(lines))
+    state, steps = run_until_stable(run.graph, run.states[0], 1e-9, 200, folder=f"{scratch}/loop", reset_every=3)
+    assert abs(steps - expected_steps) <= 1
+    got = {r.title: r.rank for r in run.graph.names.join(state, "id").collect()}
+    for t, r in ranks.items():
+        assert got[t] == pytest.approx(r, abs=1e-9)
