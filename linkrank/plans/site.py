@@ -73,41 +73,52 @@ def site_wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row profile of the site graph, with the raw rows the ranking drops."""
+    """One-row profile of the site graph, with the raw rows the ranking drops.
+
+    The link rows are deduplicated and classified once (source unknown,
+    superseded or winning; target a page or not), materialised, and every
+    figure is an aggregate of that one table or of the winning pages.
+    """
     pages, links = _tables(spark, data_dir)
-    # Each figure below reads these; materialise them once.
-    winners = cut_lineage(winning_pages(pages))
-    unique = cut_lineage(distinct_links(links).select("link_id", "src_page_id"))
-    entries = cut_lineage(site_entries(pages, links).select("src", "dst"))
-    titles = winners.select(F.col("title").alias("dst"))
-    flagged = entries.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")).join(
-        titles.withColumn("is_page", F.lit(True)), "dst", "left"
-    )
-    entry_stats = flagged.agg(
-        F.sum("c").alias("link_entries"),
-        F.sum(F.when(F.col("is_page").isNull(), F.col("c")).otherwise(0)).alias("red_entries"),
-        F.sum(F.when(F.col("src") == F.col("dst"), F.col("c")).otherwise(0)).alias("self_entries"),
+    winners = winning_pages(pages)
+    status = pages.select(F.col("page_id").alias("src_page_id")).join(
+        winners.select(F.col("page_id").alias("src_page_id"), F.col("title").alias("src")), "src_page_id", "left"
+    ).withColumn("known", F.lit(True))
+    targets = winners.select(F.col("title").alias("dst_title"), F.lit(True).alias("is_page"))
+    classified = cut_lineage(
+        distinct_links(links)
+        .select("src_page_id", "dst_title")
+        .join(status, "src_page_id", "left")
+        .join(targets, "dst_title", "left")
+        .select("src", F.col("dst_title").alias("dst"), "known", "is_page")
     )
-    with_src = winners.select("title").join(
-        entries.select(F.col("src").alias("title")).distinct().withColumn("has", F.lit(True)), "title", "left"
+    kept = classified.where(F.col("src").isNotNull())
+
+    def count_if(cond):
+        return F.count(F.when(cond, 1))
+
+    link_stats = classified.agg(
+        count_if(F.col("src").isNotNull()).alias("link_entries"),
+        count_if(F.col("src").isNotNull() & F.col("is_page").isNull()).alias("red_entries"),
+        count_if(F.col("src") == F.col("dst")).alias("self_entries"),
+        count_if(F.col("known").isNull()).alias("orphan_rows"),
+        count_if(F.col("known") & F.col("src").isNull()).alias("superseded_rows"),
     )
-    targets = entries.select("dst").distinct().select(F.col("dst").alias("title"))
-    page_ids = pages.select(F.col("page_id").alias("src_page_id"), F.lit(True).alias("known"))
-    link_src = unique.select("src_page_id").join(page_ids, "src_page_id", "left")
-    winner_ids = winners.select(F.col("page_id").alias("src_page_id"), F.lit(True).alias("winner"))
-    link_src = link_src.join(winner_ids, "src_page_id", "left")
+    titles = winners.select("title")
+    with_links = kept.select(F.col("src").alias("title")).distinct()
+    linked = kept.select(F.col("dst").alias("title")).distinct()
     return profile.one_row(
         {
             "n": pages.agg(F.count(F.lit(1))),
-            "pages": winners.agg(F.count(F.lit(1))),
-            "link_entries": entry_stats.select("link_entries"),
-            "red_entries": entry_stats.select("red_entries"),
-            "self_entries": entry_stats.select("self_entries"),
-            "dangling_pages": with_src.agg(F.count(F.when(F.col("has").isNull(), 1))),
-            "no_inlink_pages": winners.select("title").join(targets, "title", "left_anti").agg(F.count(F.lit(1))),
+            "pages": titles.agg(F.count(F.lit(1))),
+            "link_entries": link_stats.select("link_entries"),
+            "red_entries": link_stats.select("red_entries"),
+            "self_entries": link_stats.select("self_entries"),
+            "dangling_pages": titles.join(with_links, "title", "left_anti").agg(F.count(F.lit(1))),
+            "no_inlink_pages": titles.join(linked, "title", "left_anti").agg(F.count(F.lit(1))),
             "redelivered_rows": links.agg(F.count(F.lit(1)) - F.count_distinct("link_id")),
-            "orphan_rows": link_src.agg(F.count(F.when(F.col("known").isNull(), 1))),
-            "superseded_rows": link_src.agg(F.count(F.when(F.col("known") & F.col("winner").isNull(), 1))),
+            "orphan_rows": link_stats.select("orphan_rows"),
+            "superseded_rows": link_stats.select("superseded_rows"),
         }
     )
 
