@@ -44,9 +44,6 @@ class LinkGraph:
     heavy_ids: DataFrame | None
     partitions: int
 
-    def release(self) -> None:
-        """Nothing is cached; checkpoints stay for the life of the application."""
-
 
 def entries_from_adjacency(adjacency: DataFrame) -> DataFrame:
     """``src, dst`` link entries of an ``id, links`` adjacency, one per entry."""
