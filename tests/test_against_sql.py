@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with DuckDB over the same tables."""
+"""Every job that has DuckDB SQL beside it agrees with that SQL over the same tables."""
 
 import pytest
 
