@@ -131,3 +131,12 @@ def test_stop_save_restart_equals_straight_run(spark, scratch):
     for t in expected:
         assert again[t] == pytest.approx(expected[t], rel=1e-12)
     assert spark.read.text(f"{scratch}/again/iter8.out").count() == 2
+
+
+def test_command_line_rank(spark, scratch, capsys):
+    from linkrank.__main__ import main
+
+    _write_parts(f"{scratch}/in", {"part-00000": F6})
+    main(["rank", f"{scratch}/in", f"{scratch}/out"])
+    assert "N = 24" in capsys.readouterr().out
+    assert spark.read.text(f"{scratch}/out/iter8.out").count() == 2
