@@ -97,48 +97,59 @@ def iteration_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _tagged_states(run, first: int = 0) -> DataFrame:
+    """``k, id, rank`` for every state of ``run`` from iteration ``first``."""
+    parts = [run.states[k].select(F.lit(k).alias("k"), "id", "rank") for k in range(first, run.last() + 1)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def rank_mass_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per iteration: total rank, and rank lost through dangling pages and red links."""
+    """Per iteration: total rank, and rank lost through dangling pages and red links.
+
+    The losses of iteration k are the rank the pages held after k - 1 that
+    went nowhere: all of a dangling page's rank, and the share of each
+    page's rank that its links to non-pages carry.
+    """
     run = crawl_run(crawl_lines(spark, data_dir), PARAMS)
-    v = run.graph.vertices
-    per_state = None
-    for k, state in sorted(run.states.items()):
-        joined = state.join(v, "id")
-        agg = joined.agg(
-            F.sum("rank").alias("total"),
-            F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
-            F.sum(
-                F.when(F.col("deg") > 0, F.col("rank") / F.col("deg") * F.col("red")).otherwise(F.lit(0.0))
-            ).alias("red"),
-        ).select(F.lit(k).alias("k"), "*")
-        per_state = agg if per_state is None else per_state.unionByName(agg)
-    totals = per_state.select(F.col("k").alias("iteration"), F.col("total"), F.lit(None).cast("double").alias("dangling"), F.lit(None).cast("double").alias("red"))
-    losses = per_state.select((F.col("k") + 1).alias("iteration"), F.lit(None).cast("double").alias("total"), "dangling", "red")
-    rows = totals.unionByName(losses).groupBy("iteration").agg(
-        F.max("total").alias("total_rank"), F.max("dangling").alias("dangling_loss"), F.max("red").alias("red_loss")
+    rank, deg, red = F.col("rank"), F.col("deg"), F.col("red")
+    per_state = (
+        _tagged_states(run)
+        .join(run.graph.vertices, "id")
+        .groupBy("k")
+        .agg(
+            F.sum(rank).alias("total_rank"),
+            F.sum(F.when(deg == 0, rank).otherwise(F.lit(0.0))).alias("dangling_loss"),
+            F.sum(F.when(deg > 0, rank / deg * red).otherwise(F.lit(0.0))).alias("red_loss"),
+        )
     )
-    last = run.last()
-    return rows.where((F.col("iteration") >= 1) & (F.col("iteration") <= last)).select(
-        F.col("iteration").cast("int"), "total_rank", "dangling_loss", "red_loss"
+    losses = per_state.select((F.col("k") + 1).alias("k"), "dangling_loss", "red_loss")
+    return (
+        per_state.select("k", "total_rank")
+        .join(losses, "k")
+        .where(F.col("k") <= F.lit(run.last()))
+        .select(F.col("k").cast("int").alias("iteration"), "total_rank", "dangling_loss", "red_loss")
     )
 
 
 def rank_change_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per iteration: L1 and largest rank change, and the report size."""
     run = crawl_run(crawl_lines(spark, data_dir), PARAMS)
-    threshold = PARAMS.threshold(run.n)
-    out = None
-    for k in range(1, run.last() + 1):
-        prev = run.states[k - 1].withColumnRenamed("rank", "prev")
-        delta = F.abs(F.col("rank") - F.col("prev"))
-        agg = run.states[k].join(prev, "id").agg(
-            F.lit(k).alias("iteration"),
+    current = _tagged_states(run, first=1)
+    previous = _tagged_states(run).select((F.col("k") + 1).alias("k"), "id", F.col("rank").alias("prev"))
+    delta = F.abs(F.col("rank") - F.col("prev"))
+    return (
+        current.join(previous, ["k", "id"])
+        .groupBy("k")
+        .agg(
             F.sum(delta).alias("l1_change"),
             F.max(delta).alias("max_change"),
-            F.count(F.when(F.col("rank") > F.lit(threshold), 1)).alias("report_rows"),
+            F.count(F.when(F.col("rank") > F.lit(PARAMS.threshold(run.n)), 1)).alias("report_rows"),
         )
-        out = agg if out is None else out.unionByName(agg)
-    return out
+        .select(F.col("k").cast("int").alias("iteration"), "l1_change", "max_change", "report_rows")
+    )
 
 
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
