@@ -66,7 +66,7 @@ def build_graph(
     hash-partitioned by ``id`` into ``partitions`` parts.
     """
     spark = pages.sparkSession
-    p = default_partitions(spark, partitions)
+    p = default_partitions(spark, partitions, pages=n)
 
     names = pages.select("id", "title")
     if not pages_partitioned:

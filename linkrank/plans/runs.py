@@ -105,7 +105,7 @@ def start_run(
     partitions: int | None = None,
 ) -> RankRun:
     """Prepare the graph of ``pages`` (``id, title, links``) and its iteration 0."""
-    p = default_partitions(pages.sparkSession, partitions)
+    p = default_partitions(pages.sparkSession, partitions, pages=n)
     table = page_table(pages, p)
     graph = graph_from_pages(table, n, p)
     run = RankRun(graph, params, pages=table)
@@ -125,7 +125,7 @@ def resume_run(
 
     N is passed on from the original count, never recounted from the state.
     """
-    p = default_partitions(pages.sparkSession, partitions)
+    p = default_partitions(pages.sparkSession, partitions, pages=n)
     table = page_table(pages, p)
     graph = graph_from_pages(table, n, p)
     run = RankRun(graph, params, pages=table)

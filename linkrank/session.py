@@ -7,6 +7,7 @@ Lineage is cut with reliable checkpoints in the folder the cluster names in
 from __future__ import annotations
 
 import contextlib
+import math
 import tempfile
 import uuid
 
@@ -14,10 +15,31 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def partitions(spark: SparkSession, requested: int | None = None) -> int:
-    """Partition count for persisted graph tables (default: shuffle partitions)."""
+# Setting that fixes the partition count of persisted graph tables.
+GRAPH_PARTITIONS_KEY = "spark.linkrank.graphPartitions"
+# Pages per partition when the count is derived from the graph size: the
+# rank state of one partition (about 16 bytes a page) stays a few MB, and
+# its edges stay a few hundred MB at tens of links per page.
+PAGES_PER_PARTITION = 200_000
+
+
+def partitions(spark: SparkSession, requested: int | None = None, pages: int | None = None) -> int:
+    """Partition count for persisted graph tables.
+
+    An explicit ``requested`` count wins, then the session setting
+    ``spark.linkrank.graphPartitions``; otherwise, when the page count is
+    known, one partition per 200,000 pages but at least one per task slot
+    of the application, so the partitions of the rank loop stay bounded in
+    size whatever the scale and small graphs still use every core; failing
+    all of these, ``spark.sql.shuffle.partitions``.
+    """
     if requested:
         return int(requested)
+    configured = spark.conf.get(GRAPH_PARTITIONS_KEY, None)
+    if configured:
+        return int(configured)
+    if pages is not None:
+        return max(spark.sparkContext.defaultParallelism, math.ceil(pages / PAGES_PER_PARTITION))
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
