@@ -36,3 +36,17 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(site.site_in_degree(spark, data_dir("sf0.001")))
     assert "anchor" not in plan
     assert "fetched_at" not in plan
+
+
+def test_graph_partitions_follow_the_page_count(spark):
+    from linkrank.session import GRAPH_PARTITIONS_KEY, partitions
+
+    slots = spark.sparkContext.defaultParallelism
+    assert partitions(spark, pages=10) == slots
+    assert partitions(spark, pages=10**10) == 50_000
+    assert partitions(spark, requested=3, pages=10**10) == 3
+    spark.conf.set(GRAPH_PARTITIONS_KEY, "12")
+    try:
+        assert partitions(spark, pages=10**10) == 12
+    finally:
+        spark.conf.unset(GRAPH_PARTITIONS_KEY)
