@@ -15,9 +15,10 @@ prepared once and persisted in the form each step needs:
 
 Titles are resolved to 64-bit ids once, so each step shuffles only
 ``(long, double)`` pairs.  Sources with more distinct targets than an
-average partition holds are "heavy": their edges are spread evenly over all
-partitions instead of sitting in one, and their ranks (at most one row per
-partition, so a proven bound) are broadcast to those edges in each step.
+average partition holds (and than ``HEAVY_FLOOR``) are "heavy": their edges
+are spread evenly over all partitions instead of sitting in one, and their
+ranks (at most one row per partition, so a proven bound) are broadcast to
+those edges in each step.
 """
 
 from __future__ import annotations
@@ -32,6 +33,12 @@ from pyspark.sql import functions as F
 from linkrank.session import cut_lineage, partitioned_checkpoint, partitions as default_partitions
 
 
+# A source is split off only when it has more distinct targets than an
+# average partition holds and more than this many; below it one task
+# handles a source's edges with ease.
+HEAVY_FLOOR = 10_000
+
+
 @dataclass
 class LinkGraph:
     """A link graph prepared for rank steps (see the module docstring)."""
@@ -107,7 +114,7 @@ def build_graph(
     heavy_edges = None
     if split_heavy:
         total_rows, widest = vertices.agg(F.sum("rows"), F.max("rows")).first()
-        limit = max(1, math.ceil((total_rows or 0) / p))
+        limit = max(HEAVY_FLOOR, math.ceil((total_rows or 0) / p))
         heavy = vertices.where(F.col("rows") > F.lit(limit)).select("id")
         if (widest or 0) > limit:
             heavy_ids = cut_lineage(heavy.coalesce(1))

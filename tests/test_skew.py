@@ -6,7 +6,10 @@ from linkrank.plans.runs import crawl_pages, start_run
 from tests.graphs import brute_force, lines_frame
 
 
-def test_heavy_source_and_hub_target(spark):
+def test_heavy_source_and_hub_target(spark, monkeypatch):
+    import linkrank.operators.graph as graph
+
+    monkeypatch.setattr(graph, "HEAVY_FLOOR", 100)
     # Made-up graph: page "hub" links to 3000 pages, every page links to "home".
     pages = [f"p{i}" for i in range(3000)]
     lines = ["hub\t" + "\t".join(pages) + "\thome", "home\thub"] + [f"{p}\thome\tp{(i * 7) % 3000}" for i, p in enumerate(pages)]
@@ -21,3 +24,9 @@ def test_heavy_source_and_hub_target(spark):
     assert got.keys() == expected.keys()
     for t, r in expected.items():
         assert got[t] == pytest.approx(r, rel=1e-12)
+
+
+def test_small_graph_splits_nothing(spark):
+    lines = ["A\tB\tC", "B\tC", "C\tA", "D\tC"]
+    run = start_run(crawl_pages(lines_frame(spark, lines)), len(lines), partitions=8)
+    assert run.graph.heavy_edges is None
