@@ -59,8 +59,10 @@ def rank_lines(
     spark = lines.sparkSession
     refuse_existing(spark, output)
     n = lines.count()
-    write_page_count(spark.createDataFrame([(n,)], "n bigint"), f"{output}/num_nodes")
+    # Preparing the graph parses every line, so a bad line fails the run
+    # before any output is written.
     run = start_run(crawl_pages(lines), n, params)
+    write_page_count(spark.createDataFrame([(n,)], "n bigint"), f"{output}/num_nodes")
 
     def save(k: int, _state: DataFrame) -> None:
         if save_states:

@@ -140,3 +140,12 @@ def test_command_line_rank(spark, scratch, capsys):
     main(["rank", f"{scratch}/in", f"{scratch}/out"])
     assert "N = 24" in capsys.readouterr().out
     assert spark.read.text(f"{scratch}/out/iter8.out").count() == 2
+
+
+def test_bad_line_fails_before_any_output(spark, scratch):
+    from tests.graphs import lines_frame
+    from linkrank.plans.pipeline import rank_lines
+
+    with pytest.raises(Exception, match="line without a tab: B no tab"):
+        rank_lines(lines_frame(spark, ["A\tB", "B no tab"]), f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
