@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "rank_mass_by_iteration": crawl.rank_mass_by_iteration,
     "rank_change_by_iteration": crawl.rank_change_by_iteration,
     "report_changes": crawl.report_changes,
+    "rank_stability_topk": crawl.rank_stability_topk,
     "top_ranked_pages": crawl.top_ranked_pages,
     "vote_contributors": crawl.vote_contributors,
     "rank_until_stable": crawl.rank_until_stable,

@@ -152,6 +152,31 @@ def rank_change_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rank_stability_topk(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """How much the top of the ranking still changes from one iteration to the next.
+
+    Per iteration i = 1..8: ``overlap`` = pages in the top ``k`` of both
+    iteration i - 1 and i (rank descending, then title ascending),
+    ``entered`` = pages new to the top ``k``, ``left`` = pages that dropped
+    out.  A run whose top list has stopped changing needs no more steps for
+    a top-k report.
+    """
+    run = crawl_run(crawl_lines(spark, data_dir), PARAMS)
+    tops = None
+    for i in sorted(run.states):
+        best = top_rows(run.ranked(i), k, rank_order()).select(F.lit(i).alias("i"), "title")
+        tops = best if tops is None else tops.unionByName(best)
+    now = tops.where(F.col("i") >= 1).withColumn("now", F.lit(True))
+    before = tops.select((F.col("i") + 1).alias("i"), "title").where(F.col("i") <= F.lit(run.last()))
+    before = before.withColumn("before", F.lit(True))
+    both = now.join(before, ["i", "title"], "full")
+    return both.groupBy("i").agg(
+        F.count(F.when(F.col("now") & F.col("before"), 1)).alias("overlap"),
+        F.count(F.when(F.col("now") & F.col("before").isNull(), 1)).alias("entered"),
+        F.count(F.when(F.col("now").isNull() & F.col("before"), 1)).alias("left"),
+    ).select(F.col("i").cast("int").alias("iteration"), "overlap", "entered", "left")
+
+
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages in exactly one of the iteration-1 and iteration-8 reports."""
     run = crawl_run(crawl_lines(spark, data_dir), PARAMS)

@@ -154,3 +154,18 @@ def test_until_stable_matches_plain_loop(spark, scratch):
     got = {r.title: r.rank for r in run.graph.names.join(state, "id").collect()}
     for t, r in ranks.items():
         assert got[t] == pytest.approx(r, abs=1e-9)
+
+
+def test_rank_mass_law(spark):
+    from linkrank.plans import crawl
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    rows = sorted(crawl.rank_mass_by_iteration(spark, folder).collect(), key=lambda r: r.iteration)
+    n = crawl.crawl_lines(spark, folder).count()
+    pages = crawl.crawl_adjacency(spark, folder).count()
+    previous = pages / n
+    for r in rows:
+        expected = 0.15 * pages / n + 0.8500000238418579 * (previous - r.dangling_loss - r.red_loss)
+        assert r.total_rank == pytest.approx(expected, rel=1e-12)
+        previous = r.total_rank
