@@ -27,7 +27,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.session import cut_lineage, partitioned_checkpoint, partitions as default_partitions
@@ -96,6 +96,9 @@ def build_graph(
         F.count("dst").alias("rows"),
     )
     zero = F.lit(0).cast("bigint")
+    # The total and widest edge counts are observed while the vertices are
+    # written, so deciding on heavy sources costs no extra job.
+    sizes = Observation("edge-rows")
     vertices = cut_lineage(
         names.select("id")
         .join(per_src, F.col("id") == F.col("src"), "left")
@@ -105,6 +108,7 @@ def build_graph(
             F.coalesce("red", zero).alias("red"),
             F.coalesce("rows", zero).alias("rows"),
         )
+        .observe(sizes, F.sum("rows").alias("total"), F.max("rows").alias("widest"))
     )
 
     resolved_edges = resolved.where(F.col("dst").isNotNull())
@@ -113,7 +117,7 @@ def build_graph(
     heavy_ids = None
     heavy_edges = None
     if split_heavy:
-        total_rows, widest = vertices.agg(F.sum("rows"), F.max("rows")).first()
+        total_rows, widest = sizes.get.get("total"), sizes.get.get("widest")
         limit = max(HEAVY_FLOOR, math.ceil((total_rows or 0) / p))
         heavy = vertices.where(F.col("rows") > F.lit(limit)).select("id")
         if (widest or 0) > limit:

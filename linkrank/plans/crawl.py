@@ -231,7 +231,7 @@ def rank_until_stable(
 ) -> DataFrame:
     """Ranks at the first step whose L1 change is below ``tolerance``."""
     lines = crawl_lines(spark, data_dir)
-    run = start_run(crawl_pages(lines), lines.count(), PARAMS)
+    run = start_run(crawl_pages(lines), lines.count(), PARAMS, pages_have_joins=False)
     state, steps = run_until_stable(run.graph, run.states[0], tolerance, max_steps, PARAMS)
     run.states = {steps: state}
     return run.ranked(steps).select("title", "rank", F.lit(steps).cast("int").alias("steps"))

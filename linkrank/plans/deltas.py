@@ -63,5 +63,5 @@ def rank_after_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     n = lines.count() + valid_deltas(deltas).count()
     merged = merge_deltas(lines, deltas)
     pages = cut_lineage(merged.select(F.monotonically_increasing_id().alias("id"), "title", "links"))
-    run = start_run(pages, n, PARAMS).extend(PARAMS.iterations)
+    run = start_run(pages, n, PARAMS, pages_have_joins=False).extend(PARAMS.iterations)
     return filter_significant(run.ranked(run.last()).select("title", "rank"), n, PARAMS)

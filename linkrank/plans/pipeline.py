@@ -61,7 +61,7 @@ def rank_lines(
     n = lines.count()
     # Preparing the graph parses every line, so a bad line fails the run
     # before any output is written.
-    run = start_run(crawl_pages(lines), n, params)
+    run = start_run(crawl_pages(lines), n, params, pages_have_joins=False)
     write_page_count(spark.createDataFrame([(n,)], "n bigint"), f"{output}/num_nodes")
 
     def save(k: int, _state: DataFrame) -> None:
@@ -133,7 +133,7 @@ def initial_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Iteration 0 (``title, rank, links``, every rank 1/N), saved as state lines."""
     lines = read_table(spark, data_dir, "crawl_lines")
     n = lines.count()
-    run = start_run(crawl_pages(lines), n)
+    run = start_run(crawl_pages(lines), n, pages_have_joins=False)
     state = run.with_links(0)
     write_rank_state(state, f"{run_folder(spark, 'initial_state')}/states/iter0")
     return state

@@ -77,9 +77,11 @@ class RankRun:
         return self.states[k].join(self.pages, "id").select("title", "rank", "links")
 
 
-def page_table(adjacency: DataFrame, graph_partitions: int) -> DataFrame:
+def page_table(adjacency: DataFrame, graph_partitions: int, adaptive_first: bool = True) -> DataFrame:
     """``id, title, links`` partitioned by ``id``, materialised once."""
-    return partitioned_checkpoint(adjacency.select("id", "title", "links"), "id", graph_partitions)
+    return partitioned_checkpoint(
+        adjacency.select("id", "title", "links"), "id", graph_partitions, adaptive_first
+    )
 
 
 def graph_from_pages(pages: DataFrame, n: int, partitions: int) -> LinkGraph:
@@ -103,10 +105,16 @@ def start_run(
     n: int,
     params: RankParams = RankParams(),
     partitions: int | None = None,
+    pages_have_joins: bool = True,
 ) -> RankRun:
-    """Prepare the graph of ``pages`` (``id, title, links``) and its iteration 0."""
+    """Prepare the graph of ``pages`` (``id, title, links``) and its iteration 0.
+
+    ``pages_have_joins=False`` tells that the plan of ``pages`` has no join
+    (as for the crawl adjacency, a single aggregation), so it is computed
+    and checkpointed in one job.
+    """
     p = default_partitions(pages.sparkSession, partitions, pages=n)
-    table = page_table(pages, p)
+    table = page_table(pages, p, adaptive_first=pages_have_joins)
     graph = graph_from_pages(table, n, p)
     run = RankRun(graph, params, pages=table)
     run.states[0] = initial_state(graph)
@@ -136,5 +144,5 @@ def resume_run(
 def crawl_run(lines: DataFrame, params: RankParams = RankParams(), steps: int | None = None) -> RankRun:
     """Count, dedupe and rank the crawl lines for ``steps`` (default: all) steps."""
     n = lines.count()
-    run = start_run(crawl_pages(lines), n, params)
+    run = start_run(crawl_pages(lines), n, params, pages_have_joins=False)
     return run.extend(params.iterations if steps is None else steps)

@@ -87,13 +87,17 @@ def _adaptive_off(spark: SparkSession):
         spark.conf.set(key, before)
 
 
-def partitioned_checkpoint(df: DataFrame, key: str, parts: int) -> DataFrame:
+def partitioned_checkpoint(df: DataFrame, key: str, parts: int, adaptive_first: bool = True) -> DataFrame:
     """Materialise ``df`` hash-partitioned by ``key`` into ``parts`` parts.
 
-    ``df`` itself runs with adaptive execution (skew-join splitting,
-    runtime join selection) and is cached; only the final repartition and
-    the checkpoint run without it, so the result reports its partitioning.
+    With ``adaptive_first``, ``df`` itself runs with adaptive execution
+    (skew-join splitting, runtime join selection) and is cached; only the
+    final repartition and the checkpoint run without it, so the result
+    reports its partitioning.  A plan without joins gains nothing from
+    that and can skip the extra job with ``adaptive_first=False``.
     """
+    if not adaptive_first:
+        return cut_lineage(df.repartition(parts, key))
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     staged.count()
     try:
