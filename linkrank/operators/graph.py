@@ -24,6 +24,7 @@ those edges in each step.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -98,7 +99,7 @@ def build_graph(
     zero = F.lit(0).cast("bigint")
     # The total and widest edge counts are observed while the vertices are
     # written, so deciding on heavy sources costs no extra job.
-    sizes = Observation("edge-rows")
+    sizes = Observation(f"edge-rows-{uuid.uuid4().hex[:8]}")
     vertices = cut_lineage(
         names.select("id")
         .join(per_src, F.col("id") == F.col("src"), "left")

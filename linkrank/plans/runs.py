@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import dedupe_pages, parse_adjacency
@@ -14,6 +15,7 @@ from linkrank.operators.graph import LinkGraph, build_graph, entries_from_adjace
 from linkrank.operators.rank import initial_state, run_steps, titled
 from linkrank.params import RankParams
 from linkrank.session import cut_lineage, partitioned_checkpoint, partitions as default_partitions
+from linkrank.session import partitions_fixed, partitions_for_entries
 
 
 @dataclass
@@ -77,11 +79,26 @@ class RankRun:
         return self.states[k].join(self.pages, "id").select("title", "rank", "links")
 
 
-def page_table(adjacency: DataFrame, graph_partitions: int, adaptive_first: bool = True) -> DataFrame:
-    """``id, title, links`` partitioned by ``id``, materialised once."""
-    return partitioned_checkpoint(
-        adjacency.select("id", "title", "links"), "id", graph_partitions, adaptive_first
+def page_table(
+    adjacency: DataFrame, graph_partitions: int, adaptive_first: bool = True, resize: bool = False
+) -> tuple[DataFrame, int]:
+    """``id, title, links`` partitioned by ``id``, materialised once.
+
+    Returns the table and its partition count.  With ``resize`` the link
+    entries are counted while the table is written, and a table whose
+    entries need more partitions than it has is repartitioned once more.
+    """
+    entries = Observation(f"page-table-entries-{uuid.uuid4().hex[:8]}")
+    observed = adjacency.select("id", "title", "links").observe(
+        entries, F.sum(F.size("links")).alias("entries")
     )
+    table = partitioned_checkpoint(observed, "id", graph_partitions, adaptive_first)
+    if resize:
+        wanted = partitions_for_entries(entries.get.get("entries") or 0)
+        if wanted > graph_partitions:
+            table = cut_lineage(table.repartition(wanted, "id"))
+            graph_partitions = wanted
+    return table, graph_partitions
 
 
 def graph_from_pages(pages: DataFrame, n: int, partitions: int) -> LinkGraph:
@@ -113,8 +130,9 @@ def start_run(
     (as for the crawl adjacency, a single aggregation), so it is computed
     and checkpointed in one job.
     """
-    p = default_partitions(pages.sparkSession, partitions, pages=n)
-    table = page_table(pages, p, adaptive_first=pages_have_joins)
+    spark = pages.sparkSession
+    p = default_partitions(spark, partitions, pages=n)
+    table, p = page_table(pages, p, pages_have_joins, resize=not partitions_fixed(spark, partitions))
     graph = graph_from_pages(table, n, p)
     run = RankRun(graph, params, pages=table)
     run.states[0] = initial_state(graph)
@@ -133,8 +151,9 @@ def resume_run(
 
     N is passed on from the original count, never recounted from the state.
     """
-    p = default_partitions(pages.sparkSession, partitions, pages=n)
-    table = page_table(pages, p)
+    spark = pages.sparkSession
+    p = default_partitions(spark, partitions, pages=n)
+    table, p = page_table(pages, p, resize=not partitions_fixed(spark, partitions))
     graph = graph_from_pages(table, n, p)
     run = RankRun(graph, params, pages=table)
     run.states[iteration] = cut_lineage(ranks.select("id", "rank").repartition(p, "id"))

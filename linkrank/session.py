@@ -21,6 +21,19 @@ GRAPH_PARTITIONS_KEY = "spark.linkrank.graphPartitions"
 # rank state of one partition (about 16 bytes a page) stays a few MB, and
 # its edges stay a few hundred MB at tens of links per page.
 PAGES_PER_PARTITION = 200_000
+# Link entries per partition: with many links per page the edges, not the
+# pages, decide the partition count (about 30 bytes an edge).
+ENTRIES_PER_PARTITION = 10_000_000
+
+
+def partitions_fixed(spark: SparkSession, requested: int | None = None) -> bool:
+    """True when the caller or the session fixes the graph partition count."""
+    return bool(requested) or bool(spark.conf.get(GRAPH_PARTITIONS_KEY, None))
+
+
+def partitions_for_entries(entries: int) -> int:
+    """Partitions needed so each holds at most ``ENTRIES_PER_PARTITION`` entries."""
+    return max(1, math.ceil(entries / ENTRIES_PER_PARTITION))
 
 
 def partitions(spark: SparkSession, requested: int | None = None, pages: int | None = None) -> int:

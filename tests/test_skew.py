@@ -30,3 +30,20 @@ def test_small_graph_splits_nothing(spark):
     lines = ["A\tB\tC", "B\tC", "C\tA", "D\tC"]
     run = start_run(crawl_pages(lines_frame(spark, lines)), len(lines), partitions=8)
     assert run.graph.heavy_edges is None
+
+
+def test_many_links_per_page_get_more_partitions(spark, monkeypatch):
+    import linkrank.session as session
+
+    # Made-up dense graph: 40 pages that each link to every page.
+    pages = [f"p{i}" for i in range(40)]
+    lines = [p + "\t" + "\t".join(pages) for p in pages]
+    monkeypatch.setattr(session, "ENTRIES_PER_PARTITION", 100)
+    run = start_run(crawl_pages(lines_frame(spark, lines)), len(lines))
+    assert run.graph.partitions == 16
+    assert run.pages.rdd.getNumPartitions() == 16
+    run.extend(2)
+    expected = brute_force(lines, 2)[2]
+    got = {r.title: r.rank for r in run.ranked(2).collect()}
+    for t, r in expected.items():
+        assert got[t] == pytest.approx(r, rel=1e-12)
