@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.keylists import MESSAGE, contains, distinct, expand, key_ranges, message_table, squeeze
 from linkrank.llm.textblocks import mix, run_hashes, run_starts, span_hashes, text_slices, word_spans
 from linkrank.sources.tables import read_table
 
@@ -33,44 +34,6 @@ CHUNK_BYTES = 8 << 20
 CELLS_PER_WINDOW, RANGE_WINDOWS = 4, 1 << 20
 NULL_ID = np.iinfo(np.int64).min
 
-MESSAGE = "chunk long, part int, range long, data binary, more binary"
-
-
-def squeeze(values: np.ndarray) -> bytes:
-    """Differences of a list of unsigned numbers, compressed."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return len(steps).to_bytes(8, "little") + pa.compress(steps.view(np.uint8), codec="zstd", asbytes=True)
-
-
-def expand(data: bytes, kind: type = np.uint64) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    size = n * np.dtype(kind).itemsize
-    return np.cumsum(np.frombuffer(pa.decompress(data[8:], size, codec="zstd"), kind), dtype=kind)
-
-
-def distinct(ranked: np.ndarray) -> np.ndarray:
-    """Where a new value begins in a sorted array."""
-    return np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(ranked) else np.zeros(0, np.int64)
-
-
-def contains(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which values are in a sorted array; most are expected not to be."""
-    if not len(known):
-        return np.zeros(len(values), bool)
-    table = np.zeros(1 << 22, bool)
-    low = np.uint64(len(table) - 1)
-    table[(known & low).astype(np.int64)] = True
-    found = table[(values & low).astype(np.int64)]
-    maybe = np.flatnonzero(found)
-    at = np.minimum(np.searchsorted(known, values[maybe]), len(known) - 1)
-    found[maybe] = known[at] == values[maybe]
-    return found
-
-
-def _rows(rows: list[tuple]) -> pa.Table:
-    columns = list(zip(*rows)) or [[]] * 5
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["chunk", "part", "range", "data", "more"])
 
 
 class _Chunk:
@@ -125,12 +88,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
     by_chunk = docs.groupBy("chunk")
 
-    def by_range(values: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-        """(range, first, end) of the ranges that occur in a sorted array."""
-        ranges = values >> np.uint64(width - range_bits) if range_bits else np.zeros(len(values), np.uint64)
-        first = distinct(ranges)
-        return list(zip(ranges[first].tolist(), first.tolist(), [*first[1:].tolist(), len(values)]))
-
     def sketch(group: pa.Table) -> pa.Table:
         chunk, out = _Chunk(group, length, bits), []
         for part, cells in enumerate(chunk.cells):
@@ -138,9 +95,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
             first = distinct(cells)
             twice = np.diff(np.append(first, len(cells))) > 1
             cells = cells[first]
-            for r, a, b in by_range(cells, bits):
+            for r, a, b in key_ranges(cells, bits, range_bits):
                 out.append((chunk.id, part, r, squeeze(cells[a:b]), np.packbits(twice[a:b]).tobytes()))
-        return _rows(out)
+        return message_table(out)
 
     def merge(group: pa.Table) -> pa.Table:
         lists = [expand(x.as_py()) for x in group["data"]]
@@ -152,19 +109,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         for chunk, part, r, own in zip(*(group[c].to_pylist() for c in ("chunk", "part", "range")), lists):
             if len(own := own[contains(repeated, own)]):
                 out.append((chunk, part, r, squeeze(own), None))
-        return _rows(out)
+        return message_table(out)
 
     def send(group: pa.Table, messages: pa.Table) -> pa.Table:
         if not group.num_rows:
-            return _rows([])
+            return message_table([])
         chunk, out = _Chunk(group, length, bits), []
         at, first = chunk.candidates(messages)
         at = at[first]
-        for r, a, b in by_range(chunk.hashes[at], 64):
+        for r, a, b in key_ranges(chunk.hashes[at], 64, range_bits):
             own = at[a:b]
             places = [squeeze(x[own]) for x in (chunk.seconds, chunk.owners.view(np.uint64), chunk.places.view(np.uint64))]
             out.append((chunk.id, 2, r, squeeze(chunk.hashes[own]), b"".join(len(p).to_bytes(8, "little") + p for p in places)))
-        return _rows(out)
+        return message_table(out)
 
     def locate(group: pa.Table) -> pa.Table:
         hashes, others = [expand(x.as_py()) for x in group["data"]], []
@@ -185,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         late[order] = (owner[order] != owner[first]) | (place[order] != place[first])
         ends = np.cumsum([len(h) for h in hashes])
         chunk = group["chunk"].to_pylist()
-        return _rows([(c, 3, r, None, np.packbits(x).tobytes()) for c, r, x in zip(chunk, group["range"].to_pylist(), np.split(late, ends[:-1]))])
+        return message_table([(c, 3, r, None, np.packbits(x).tobytes()) for c, r, x in zip(chunk, group["range"].to_pylist(), np.split(late, ends[:-1]))])
 
     def remove(group: pa.Table, messages: pa.Table) -> pa.Table:
         names = ["doc_id", "n_words", "n_removed", "kept_sha256", "text"]
@@ -195,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         chunk = _Chunk(group, length, bits)
         at, first = chunk.candidates(messages)
         answers = {m["range"]: m["more"] for m in messages.filter(pc.equal(messages["part"], 3)).to_pylist()}
-        late = [np.unpackbits(np.frombuffer(answers[r], np.uint8), count=b - a) for r, a, b in by_range(chunk.hashes[at[first]], 64)]
+        late = [np.unpackbits(np.frombuffer(answers[r], np.uint8), count=b - a) for r, a, b in key_ranges(chunk.hashes[at[first]], 64, range_bits)]
         late = np.concatenate(late).astype(bool) if late else np.zeros(0, bool)
         sizes = np.diff(np.append(first, len(at)))
         begin = np.repeat(at[first], sizes)
