@@ -54,3 +54,20 @@ def key_ranges(values: np.ndarray, width: int, range_bits: int) -> list[tuple[in
     ranges = values >> np.uint64(width - range_bits) if range_bits else np.zeros(len(values), np.uint64)
     first = distinct(ranges)
     return list(zip(ranges[first].tolist(), first.tolist(), [*first[1:].tolist(), len(values)]))
+
+
+def repeated_keys(group: pa.Table) -> pa.Table:
+    """From the lists of one range, each chunk's keys that count two or more in all.
+
+    ``more`` has a bit for each key that counts two or more in the chunk itself.
+    """
+    lists = [expand(x.as_py()) for x in group["data"]]
+    twice = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(c)) for x, c in zip(group["more"], lists)]
+    keys = np.sort(np.concatenate([*lists, *(c[t > 0] for c, t in zip(lists, twice))]))
+    first = distinct(keys)
+    repeated = keys[first][np.diff(np.append(first, len(keys))) > 1]
+    out = []
+    for chunk, part, r, own in zip(*(group[c].to_pylist() for c in ("chunk", "part", "range")), lists):
+        if len(own := own[contains(repeated, own)]):
+            out.append((chunk, part, r, squeeze(own), None))
+    return message_table(out)

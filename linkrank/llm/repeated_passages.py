@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.keylists import MESSAGE, contains, distinct, expand, key_ranges, message_table, squeeze
+from linkrank.llm.keylists import MESSAGE, contains, distinct, expand, key_ranges, message_table, repeated_keys, squeeze
 from linkrank.llm.textblocks import mix, run_hashes, run_starts, span_hashes, text_slices, word_spans
 from linkrank.sources.tables import read_table
 
@@ -99,18 +99,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                 out.append((chunk.id, part, r, squeeze(cells[a:b]), np.packbits(twice[a:b]).tobytes()))
         return message_table(out)
 
-    def merge(group: pa.Table) -> pa.Table:
-        lists = [expand(x.as_py()) for x in group["data"]]
-        twice = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(c)) for x, c in zip(group["more"], lists)]
-        cells = np.sort(np.concatenate([*lists, *(c[t > 0] for c, t in zip(lists, twice))]))
-        first = distinct(cells)
-        repeated = cells[first][np.diff(np.append(first, len(cells))) > 1]
-        out = []
-        for chunk, part, r, own in zip(*(group[c].to_pylist() for c in ("chunk", "part", "range")), lists):
-            if len(own := own[contains(repeated, own)]):
-                out.append((chunk, part, r, squeeze(own), None))
-        return message_table(out)
-
     def send(group: pa.Table, messages: pa.Table) -> pa.Table:
         if not group.num_rows:
             return message_table([])
@@ -170,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         n_words, n_removed, shas, texts = (sum(x, []) for x in zip(*out))
         return pa.table([chunk.doc_ids, *(pa.array(x, t) for x, t in zip((n_words, n_removed, shas, texts), types[1:]))], names)
 
-    merged = by_chunk.applyInArrow(sketch, MESSAGE).groupBy("part", "range").applyInArrow(merge, MESSAGE)
+    merged = by_chunk.applyInArrow(sketch, MESSAGE).groupBy("part", "range").applyInArrow(repeated_keys, MESSAGE)
     sent = by_chunk.cogroup(merged.groupBy("chunk")).applyInArrow(send, MESSAGE)
     located = sent.groupBy("range").applyInArrow(locate, MESSAGE)
     return by_chunk.cogroup(merged.unionByName(located).groupBy("chunk")).applyInArrow(

@@ -8,7 +8,7 @@ form feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -143,3 +143,11 @@ def spans_of(counts: np.ndarray) -> np.ndarray:
     out = np.zeros(len(counts) + 1, np.int64)
     np.cumsum(counts, out=out[1:])
     return out
+
+
+def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that gives the hash of ``data[start : start + size]`` for arrays of starts and sizes."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=sums[1:])
+    return lambda start, size: (sums[start + size] - sums[start]) * down[start]
