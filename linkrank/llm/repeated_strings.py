@@ -36,6 +36,8 @@ ANCHOR = 32
 PIECE_BYTES, PLACE_BITS = 1 << 19, 20
 #: Bytes of input for each shard, and for each range of anchors in the first step.
 SHARD_BYTES, RANGE_BYTES = 8 << 20, 128 << 20
+#: Stretches sorted together, but for those that share an anchor.
+SORTED_TOGETHER = 4096
 
 STRETCH = "shard long, anchor long, chunk long, rows array<int>, starts array<long>, back int, least int, text binary"
 SPANS = "chunk long, rows array<int>, starts array<long>, ends array<long>"
@@ -101,9 +103,11 @@ def sort_by_induction(anchors: np.ndarray, texts: list[bytes], back: np.ndarray,
         left[1 : b + 1, i] = data[:b][::-1]
         right[i, : len(data) - b] = data[b:]
     order = np.lexsort((np.ascontiguousarray(right).view(f"V{length}").ravel().argsort().argsort(), anchors)) if n else np.zeros(0, int)
-    same = right[order[1:]] != right[order[:-1]]
-    common = np.where(same.any(axis=1), same.argmax(axis=1), length)
-    common = np.append(0, np.where(anchors[order[1:]] == anchors[order[:-1]], common, 0))
+    common = np.zeros(n, np.int64)
+    for i in range(1, n, 4096):
+        a, b = order[i - 1 : i + 4095], order[i : i + 4096]
+        differ = right[a[: len(b)]] != right[b]
+        common[i : i + 4096] = np.where(differ.any(axis=1), differ.argmax(axis=1), length) * (anchors[a[: len(b)]] == anchors[b])
     _, group = np.unique(anchors, return_inverse=True)
     found = np.zeros((most, n), bool)
     for step in range(most):
@@ -165,6 +169,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         return pa.table([pa.array(v, t) for v, t in zip(values, types)], names)
 
     def sort(group: pa.Table) -> pa.Table:
+        group = group.sort_by("anchor").drop(["shard"])
+        new = distinct(group["anchor"].to_numpy())
+        cuts = [0, *new[np.flatnonzero(np.diff(new // SORTED_TOGETHER)) + 1].tolist(), group.num_rows]
+        parts = [spans_of_part(group.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.concat_tables(parts)
+
+    def spans_of_part(group: pa.Table) -> pa.Table:
         rows, starts = group["rows"].to_pylist(), group["starts"].to_pylist()
         copies = np.array([len(r) for r in rows])
         anchors, back, least, chunks = (group[c].to_numpy() for c in ("anchor", "back", "least", "chunk"))
