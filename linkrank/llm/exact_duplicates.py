@@ -37,6 +37,8 @@ def update_seen(spark: SparkSession, path: str, folder: str) -> DataFrame:
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # An open store takes 4 MB of local disk whatever it holds, so each is closed once its task has committed.
+    session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     seen = with_digest(stream_table(session, path)).groupBy("digest").agg(F.count("*").alias("n"), F.max("row").alias("keep"))
 
     def save(batch: DataFrame, number: int) -> None:
