@@ -87,13 +87,16 @@ def mix_sources(
     turns = turns.withColumn("before", before).withColumn("rank", F.row_number().over(turn) - 1)
     turns = turns.where("mix_pass + 1 <= passes or before < (passes - mix_pass) * total")
     place = (F.col("mix_pass") + F.col("rank") / F.col("blocks")) / F.col("passes")
-    turns = broadcast_if_small(turns.select("of", "block", "mix_pass", place.alias("begin"), (1 / (F.col("blocks") * F.col("passes"))).alias("width")))
-
-    rows = docs.select(*own, key.alias("_key")).join(plan.select("of", "blocks"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    rows = rows.withColumn("_block", F.pmod("_key", "blocks"))
-    rows = rows.join(turns, F.col("source").eqNullSafe(F.col("of")) & (F.col("_block") == F.col("block")))
+    width = 1 / (F.col("blocks") * F.col("passes"))
+    turns = turns.select(F.col("of").alias("_of"), F.col("block").alias("_of_block"), F.col("mix_pass"), place.alias("_begin"), width.alias("_width"))
+    turns = broadcast_if_small(turns)
+
+    of = plan.select(F.col("of").alias("_of"), F.col("blocks").alias("_blocks"))
+    rows = docs.select(*own, key.alias("_key")).join(of, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
+    rows = rows.withColumn("_block", F.pmod("_key", "_blocks"))
+    rows = rows.join(turns, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_of_block")))
     inside = F.pmod(F.xxhash64("_key", "mix_pass", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    return rows.select(*own, "mix_pass", F.least(F.lit(1.0), F.col("begin") + F.col("width") * inside).alias("mix_place"))
+    return rows.select(*own, "mix_pass", F.least(F.lit(1.0), F.col("_begin") + F.col("_width") * inside).alias("mix_place"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
