@@ -86,7 +86,8 @@ def _stretches(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]
         end = np.flatnonzero(last)
         text = np.searchsorted(offsets, begin, side="right") - 1
         content = hashes(begin, end - begin + length)
-        yield data, grams[anchor[begin]], rows[text], begin - offsets[text] + places[text], begin, end, anchor[begin], content
+        keys = mix(grams[anchor[begin]] + np.uint64(1))  # minima are small numbers; keys have to spread over all
+        yield data, keys, rows[text], begin - offsets[text] + places[text], begin, end, anchor[begin], content
 
 
 def sort_by_induction(anchors: np.ndarray, texts: list[bytes], back: np.ndarray, least: np.ndarray, copies: np.ndarray, length: int) -> list[np.ndarray]:
