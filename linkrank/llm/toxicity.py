@@ -139,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     """Fit on up to ``fit_rows`` documents that have a label; a document with several labels counts once, as their largest."""
     labelled = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text", F.xxhash64("doc_id", "text").alias("order"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,11 +147,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
             for t, x, at in terms(batch.column(1)):
                 n = len(at) - 1
                 arrays = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(v)) for v in (t.astype(np.int32), x)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, n).cast(pa.int32()), *arrays], ["toxic", "terms", "x"])
+                head = [batch.column(0).slice(done, n).cast(pa.int32()), batch.column(2).slice(done, n)]
+                yield pa.RecordBatch.from_arrays([*head, *arrays], ["toxic", "order", "terms", "x"])
                 done += n
 
     def fit(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
+        group = group.take(pc.sort_indices(group["order"])).combine_chunks()  # the same model whatever order rows arrive in
         t, x = (group[c].combine_chunks() for c in ("terms", "x"))
         at = spans_of(pc.list_value_length(t).to_numpy())
         machine = FactorizationMachine.fit(
@@ -161,7 +162,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
         weights = pa.array([machine.table.tobytes()], pa.binary())
         return pa.table({"constant": [machine.constant], "kept": pa.array([kept], pa.list_(pa.int32())), "weights": weights})
 
-    features = rows.mapInArrow(extract, "toxic int, terms array<int>, x array<float>").withColumn("model", F.lit(1))
+    features = rows.mapInArrow(extract, "toxic int, order long, terms array<int>, x array<float>").withColumn("model", F.lit(1))
     fitted = features.groupBy("model").applyInArrow(fit, "constant double, kept array<int>, weights binary").first()
     if fitted is None:
         return FactorizationMachine(-5.0, np.zeros(1, np.int64), np.zeros((1, FACTORS + 1), np.float32))
