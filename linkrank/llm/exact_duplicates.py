@@ -13,11 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.session import run_folder
+from linkrank.session import run_folder, stateful_session
 from linkrank.sources.tables import stream_table, table_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def with_digest(docs: DataFrame) -> DataFrame:
     """doc_id, text (null as empty), its digest, and the row's id and place as ``row``."""
@@ -34,12 +32,7 @@ def update_seen(spark: SparkSession, path: str, folder: str) -> DataFrame:
     ``folder`` holds the stream's progress, state and results.  A later call with the
     same folder reads only files that are new since.
     """
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    # An open store takes 4 MB of local disk whatever it holds, so each is closed once its task has committed.
-    session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
-    seen = with_digest(stream_table(session, path)).groupBy("digest").agg(F.count("*").alias("n"), F.max("row").alias("keep"))
+    seen = with_digest(stream_table(stateful_session(spark), path)).groupBy("digest").agg(F.count("*").alias("n"), F.max("row").alias("keep"))
 
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/seen/batch={number}")
