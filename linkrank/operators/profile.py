@@ -28,21 +28,25 @@ def red_entries(adjacency: DataFrame, entries: DataFrame | None = None) -> DataF
 
 
 def red_links(adjacency: DataFrame) -> DataFrame:
-    """``src, dst, entries`` per (page, missing target) pair, repeats counted."""
-    return red_entries(adjacency).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("entries"))
+    """``src, dst, entries`` per (page, missing target) pair, repeats counted.
+
+    The join comes last, so that Spark can split the partition of a hot target.
+    """
+    pairs = link_entries(adjacency).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("entries"))
+    return pairs.join(page_titles(adjacency), "dst", "left_anti").select("src", "dst", "entries")
 
 
 def wanted_titles(entries: DataFrame, pages: DataFrame) -> DataFrame:
     """``dst, entries, sources`` per target title that no page carries.
 
-    ``pages`` holds the page titles in column ``dst``.
+    ``pages`` holds the page titles in column ``dst``.  Only one row per target
+    reaches the join, however many links it has.
     """
-    per_pair = (
-        entries.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n")).join(pages, "dst", "left_anti")
-    )
-    return per_pair.groupBy("dst").agg(
+    per_pair = entries.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
+    per_target = per_pair.groupBy("dst").agg(
         F.sum("n").cast("bigint").alias("entries"), F.count(F.lit(1)).alias("sources")
     )
+    return per_target.join(pages, "dst", "left_anti")
 
 
 def wanted_pages(adjacency: DataFrame) -> DataFrame:

@@ -164,6 +164,7 @@ def site_rank_restart(spark: SparkSession, data_dir: str, stop_after: int = 3) -
     def save(k: int, _state: DataFrame) -> None:
         write_rank_state(first.with_links(k), f"{out}/states/iter{k}")
 
+    save(0, first.states[0])
     first.extend(stop_after, on_state=save)
     n = first.n
 

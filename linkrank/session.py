@@ -1,7 +1,8 @@
 """Session-level helpers: partition counts, lineage cuts and run folders.
 
 Lineage is cut with reliable checkpoints in the folder the cluster names in
-``spark.checkpoint.dir``; this module never picks a machine-local folder.
+``spark.checkpoint.dir``; only a session in local mode without that setting gets a
+temporary folder.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import contextlib
 import math
 import tempfile
+import threading
 import uuid
 
 from pyspark import StorageLevel
@@ -72,7 +74,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
@@ -89,15 +91,44 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/linkrank-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session for streams with large state: it is kept on disk by RocksDB, not in executor memory.
+
+    An open store takes 4 MB of local disk whatever it holds, so each is closed once its
+    task has committed.  The settings of ``spark`` itself stay as they are.
+    """
+    session = spark.newSession()
+    settings = {
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions", "200"),
+        "spark.sql.session.timeZone": spark.conf.get("spark.sql.session.timeZone"),
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+_adaptive_lock = threading.Lock()
+_adaptive_before: dict[SparkSession, list] = {}
+
+
 @contextlib.contextmanager
 def _adaptive_off(spark: SparkSession):
+    """Adaptive execution off; the last of several concurrent users restores the setting."""
     key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    with _adaptive_lock:
+        users = _adaptive_before.setdefault(spark, [0, spark.conf.get(key, "true")])
+        users[0] += 1
+        spark.conf.set(key, "false")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _adaptive_lock:
+            users[0] -= 1
+            if not users[0]:
+                spark.conf.set(key, users[1])
+                del _adaptive_before[spark]
 
 
 def partitioned_checkpoint(df: DataFrame, key: str, parts: int, adaptive_first: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.session import stateful_session
 from linkrank.sources.tables import stream_table
 from linkrank.streaming.tables import read_upserts, write_batch
 
@@ -43,29 +44,13 @@ def inlink_totals(links: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(links: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def hourly_counts(links: DataFrame) -> DataFrame:
     """``window_start, dst_title, entries, sources`` per hour of recording.
 
-    With ``max_lateness`` (for example ``"3 days"``) the hour is the
-    stream's event time with that watermark: every dedupe key and the
-    grouping hold the hour, so Spark evicts the state of hours older than
-    the watermark and the state stays bounded; rows arriving later than
-    that are dropped.  Without it nothing is ever dropped and the state
-    keeps every seen id.
+    A row counts in its own hour however late it arrives, so the state keeps every seen id.
     """
     hourly = links.withColumn("window_start", F.date_trunc("hour", "seen_at"))
-    if max_lateness:
-        hourly = hourly.withWatermark("window_start", max_lateness)
-        entries = hourly.dropDuplicates(["link_id", "window_start"]).select(
-            "window_start", "dst_title", F.lit(1).alias("e"), F.lit(0).alias("s")
-        )
-        sources = hourly.dropDuplicates(["window_start", "dst_title", "src_page_id"]).select(
-            "window_start", "dst_title", F.lit(0).alias("e"), F.lit(1).alias("s")
-        )
-        counted = entries.unionByName(sources)
-    else:
-        counted = _counted(hourly, ["window_start", "dst_title"])
-    return counted.groupBy("window_start", "dst_title").agg(
+    return _counted(hourly, ["window_start", "dst_title"]).groupBy("window_start", "dst_title").agg(
         F.sum("e").cast("bigint").alias("entries"), F.sum("s").cast("bigint").alias("sources")
     )
 
@@ -88,18 +73,16 @@ def start_inlink_totals(
     available_now: bool = True,
 ):
     """Start the running in-link totals stream over the link files at ``links_path``."""
-    return _start(spark, inlink_totals(stream_table(spark, links_path, max_files_per_trigger)), folder, available_now)
+    counts = inlink_totals(stream_table(stateful_session(spark), links_path, max_files_per_trigger))
+    return _start(spark, counts, folder, available_now)
 
 
 def start_hourly_counts(
     spark: SparkSession, links_path: str, folder: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True, max_lateness: str | None = None,
+    available_now: bool = True,
 ):
-    """Start the per-hour link count stream over the link files at ``links_path``.
-
-    See :func:`hourly_counts` for ``max_lateness``.
-    """
-    counts = hourly_counts(stream_table(spark, links_path, max_files_per_trigger), max_lateness)
+    """Start the per-hour link count stream over the link files at ``links_path``."""
+    counts = hourly_counts(stream_table(stateful_session(spark), links_path, max_files_per_trigger))
     return _start(spark, counts, folder, available_now)
 
 

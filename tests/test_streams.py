@@ -113,14 +113,18 @@ def test_incremental_rank_ends_at_the_batch_ranking(spark, scratch):
     assert ok, why
 
 
-def test_hourly_counts_with_bounded_state(spark, scratch):
-    # A lateness bound wider than the data's spread drops nothing.
+def test_hourly_counts_of_a_folder_given_by_uri(spark, scratch):
     frame = pd.read_parquet(f"{SOURCE}/site_links.parquet").sort_values("seen_at")
     paths = _split(frame, f"{scratch}/pieces", 3, 4)
     inbox, out = f"{scratch}/inbox", f"{scratch}/hourly"
     _stage(paths, inbox)
-    links.start_hourly_counts(spark, inbox, out, max_files_per_trigger=1, max_lateness="90 days").awaitTermination()
+    links.start_hourly_counts(spark, f"file://{inbox}", out, max_files_per_trigger=1).awaitTermination()
     expected = links.hourly_counts(spark.read.parquet(f"{SOURCE}/site_links.parquet"))
     cols = expected.columns
     ok, why = same_rows(_rows(links.current_hourly(spark, out).select(*cols), cols), _rows(expected, cols))
     assert ok, why
+
+
+def test_a_missing_stream_source_raises(spark, scratch):
+    with pytest.raises(Exception, match="(?i)not.exist|no such"):
+        links.start_hourly_counts(spark, f"file://{scratch}/nothing", f"{scratch}/out")
