@@ -48,12 +48,13 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
-@functools.cache
-def run_vectors() -> np.ndarray:
-    """The vector of every run of three codes, as rows."""
+def run_vectors() -> Iterator[tuple[slice, np.ndarray]]:
+    """The vectors of all runs of three codes, as rows; those with the same first code come together."""
     letters = np.random.default_rng(3).choice(np.array([-1, 1], np.int8), (CODES, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    return (first[:, None, None] * second[None, :, None] * letters[None, None]).reshape(-1, DIMENSIONS)
+    pairs = (second[:, None] * letters[None]).reshape(-1, DIMENSIONS)
+    for code in range(CODES):
+        yield slice(code * CODES**2, (code + 1) * CODES**2), (first[code] * pairs).astype(np.float32)
 
 
 def letter_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -82,14 +83,12 @@ class LanguageProfiles:
     def __init__(self, names: list[str], counts: np.ndarray):
         """``counts``: for each language, how often each run occurs in its texts."""
         self.names = names
-        vectors = run_vectors()
-        share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        prototypes = np.zeros((len(names), DIMENSIONS))
-        for low in range(0, len(vectors), 1 << 14):
-            prototypes += share[:, low : low + (1 << 14)] @ vectors[low : low + (1 << 14)].astype(np.float64)
+        share = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        prototypes = np.zeros((len(names), DIMENSIONS), np.float32)
+        for runs, vectors in run_vectors():
+            prototypes += share[:, runs] @ vectors
         prototypes /= np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-12)
-        parts = [vectors[low : low + (1 << 14)].astype(np.float32) @ prototypes.T.astype(np.float32) for low in range(0, len(vectors), 1 << 14)]
-        self.products = np.concatenate(parts)
+        self.products = np.concatenate([vectors @ prototypes.T for _, vectors in run_vectors()])
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's language and its cosine, cut to 0 and 1; texts without letters are unknown."""
