@@ -3,7 +3,8 @@
 A word's score is the count of the three words that end in it, divided by the count of
 the two before it; where the three never occur elsewhere, 0.4 times the same for two
 words, then 0.16 times the word's share of all words.  A document's own n-grams are
-taken out of every count, so text that occurs nowhere else doesn't score well.
+taken out of every count, so text that occurs nowhere else doesn't score well; a word
+that occurs in no other document counts as half an occurrence.
 
 The counts form tables partitioned by hash.  Chunks of documents send them their
 distinct n-grams with local counts and get the totals of the same n-grams back, which
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.keylists import MESSAGE, distinct, expand, key_ranges, message_table, squeeze
 from linkrank.llm.textblocks import LOWER, mix, run_hashes, run_starts, span_hashes, text_slices, word_spans
+from linkrank.session import run_folder
 from linkrank.sources.tables import read_table
 
 CHUNK_BYTES, RANGE_WORDS = 8 << 20, 1 << 20
@@ -26,7 +28,8 @@ ORDER, BACKOFF = 3, 0.4
 #: Bits of an n-gram's key; two of a billion n-grams share one with a chance of a few percent.
 KEY_BITS = 60
 
-SCORES = "doc_id long, n_words long, log_score double, mean_log_score double"
+#: ``log_sum`` lacks the division by the number of all words, which ``n_single`` words need.
+SUMS = "doc_id long, n_words long, log_sum double, n_single long"
 
 
 class _Ngrams:
@@ -107,32 +110,43 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return message_table([(*x, squeeze(t), None) for *x, t in zip(*head, totals)])
 
     def score(group: pa.Table, messages: pa.Table) -> pa.Table:
-        names = [x.split()[0] for x in SCORES.split(", ")]
+        names = [x.split()[0] for x in SUMS.split(", ")]
         if not group.num_rows:
-            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())], names)
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.int64())], names)
         grams, counts = _Ngrams(group), []
         answers = sorted(messages.select(["part", "range", "data"]).to_pylist(), key=lambda m: (m["part"], m["range"]))
         for part, (keys, _) in enumerate(grams.tables()):
             totals = [expand(m["data"]).astype(np.int64) for m in answers if m["part"] == part]
             counts.append(grams.elsewhere(part + 1, keys, np.concatenate(totals)) if len(keys) else keys.astype(np.int64))
-        logs = _log_scores(counts, all_words)
+        logs, single = _log_scores(counts)
         sums = np.bincount(grams.owner, logs, len(grams.n_words))
-        mean = pa.array(sums / np.maximum(grams.n_words, 1), mask=grams.n_words == 0)
-        return pa.table([grams.doc_ids, pa.array(grams.n_words), pa.array(sums), mean], names)
+        singles = np.bincount(grams.owner[single], minlength=len(grams.n_words))
+        return pa.table([grams.doc_ids, pa.array(grams.n_words), pa.array(sums), pa.array(singles)], names)
 
-    all_words = max(1, size // 6)  # only scales all scores alike
     totals = by_chunk.applyInArrow(count, MESSAGE).groupBy("part", "range").applyInArrow(add, MESSAGE)
-    return by_chunk.cogroup(totals.groupBy("chunk")).applyInArrow(score, SCORES)
+    folder = run_folder(docs.sparkSession, "language-model")
+    by_chunk.cogroup(totals.groupBy("chunk")).applyInArrow(score, SUMS).write.parquet(folder)
+    sums = docs.sparkSession.read.parquet(folder)
+    all_words = sums.agg(F.sum("n_words")).first()[0] or 1
+    log_score = F.col("log_sum") - F.col("n_single") * F.log10(F.lit(float(all_words)))
+    mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
+    return sums.select("doc_id", "n_words", log_score.alias("log_score")).withColumn("mean_log_score", mean)
 
 
-def _log_scores(counts: list[np.ndarray], all_words: int) -> np.ndarray:
-    """log10 of each word's score from the counts of the n-grams that begin at each word."""
-    score = BACKOFF ** (ORDER - 1) * np.maximum(counts[0], 0.5) / all_words
+def _log_scores(counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of each word's score from the counts of the n-grams that begin at each word.
+
+    Also returns which words are scored alone; their scores are still to be divided by
+    the number of all words.
+    """
+    score = BACKOFF ** (ORDER - 1) * np.maximum(counts[0], 0.5)
+    single = np.ones(len(score), bool)
     for n in range(2, ORDER + 1):
         whole, before = counts[n - 1], counts[n - 2]
         found = np.flatnonzero(whole > 0)
         score[found + n - 1] = BACKOFF ** (ORDER - n) * whole[found] / before[found]
-    return np.log10(score)
+        single[found + n - 1] = False
+    return np.log10(score), single
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

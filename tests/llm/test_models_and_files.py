@@ -49,7 +49,7 @@ def test_language_model_equals_counting(spark):
     words = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().translate(lower)) for t in texts]
     own = [Counter(tuple(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)) for w in words]
     total = sum(own, Counter())
-    scale = sum(len((t or "").encode()) for t in texts) // 6
+    scale = sum(map(len, words))
     for r in score_documents(table(spark, texts)).collect():
         w, mine, expected = words[r.doc_id], own[r.doc_id], 0.0
         for j in range(len(w)):
