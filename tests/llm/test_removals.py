@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from linkrank.llm.exact_duplicates import find_exact_duplicates
-from linkrank.llm.near_duplicates import near_duplicate_groups
+from linkrank.llm.near_duplicates import families, near_duplicate_groups
 from linkrank.llm.repeated_passages import remove_repeated_passages
 from linkrank.llm.repeated_strings import remove_repeated_strings
 from tests.llm.rows import odd_texts, prose, table
@@ -45,6 +45,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     }
 
 
+def test_like_nodes_meet_behind_an_unlike_first_one(spark, scratch):
+    # Made-up signatures in one band: 0 is unlike all others, 1 and 2 are alike, 3 is alone in its band.
+    bits = {0: [-1] * 6, 1: [0] * 6, 2: [7] + [0] * 5, 3: [0] * 6}
+    rows = [(i, [9 if i == 3 else 5], b) for i, b in bits.items()]
+    nodes = spark.createDataFrame(rows, "node long, bands array<long>, bits array<long>")
+    assert {tuple(r) for r in families(nodes, f"{scratch}/run").collect()} == {(1, 1), (2, 1)}
+
+
 def test_repeated_passages_equal_a_plain_loop(spark):
     texts, length = odd_texts(), 20
     words = [WORD.findall((t or "").encode()) for t in texts]
