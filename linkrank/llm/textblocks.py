@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; temporaries take about ten times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 PIECE_BYTES = 1 << 19
 
 IS_WORD = np.ones(256, dtype=bool)

@@ -85,7 +85,7 @@ class FactorizationMachine:
         self.constant, self.table = constant, table
         self.kept = np.zeros(1 << TERM_BITS, bool)
         self.kept[kept] = True
-        self.row = np.zeros(1 << TERM_BITS, np.int64)
+        self.row = np.zeros(1 << TERM_BITS, np.int32)
         self.row[kept] = np.arange(len(kept))
 
     def margins(self, rows: np.ndarray, values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
