@@ -92,10 +92,18 @@ def state_links(line: Column | str) -> Column:
 def rank_text(rank: Column | str) -> Column:
     """Shortest decimal text that reads back as the same double.
 
-    Spark's double-to-string cast writes the shortest round-tripping digits,
-    in exponent form (``9.5E-4``) below 0.001 and at or above 10^7.
+    Spark's double-to-string cast uses exponent form (``9.5E-4``) below 0.001
+    and at or above 10^7.  On some Java versions it writes one digit more than
+    needed for a few values, so the last digit is rounded away wherever the
+    rest still reads back as the same double.
     """
-    return _col(rank).cast("string")
+    rank = _col(rank)
+    text = rank.cast("string")
+    digits = F.substring_index(text, "E", 1)
+    decimals = F.length(digits) - F.instr(digits, ".")
+    rounded = F.printf(F.concat(F.lit("%."), decimals - F.lit(1), F.lit("f")), digits.try_cast("double"))
+    shorter = F.concat(F.regexp_replace(rounded, r"(\.\d+?)0+$", "$1"), F.substr(text, F.length(digits) + F.lit(1)))
+    return F.when((decimals > F.lit(1)) & (shorter.try_cast("double") == rank), shorter).otherwise(text)
 
 
 def adjacency_line(title: Column | str, links: Column | str) -> Column:
@@ -104,9 +112,16 @@ def adjacency_line(title: Column | str, links: Column | str) -> Column:
 
 
 def state_line(title: Column | str, rank: Column | str, links: Column | str) -> Column:
-    """``title<TAB>rank<TAB>link...``; a page without links becomes ``title<TAB>rank``."""
-    links = _col(links)
-    head = F.concat(_col(title), F.lit(TAB), rank_text(rank))
-    return F.when(F.size(links) > F.lit(0), F.concat(head, F.lit(TAB), F.array_join(links, TAB))).otherwise(
-        head
-    )
+    """``title<TAB>rank<TAB>link...``; a page without links becomes ``title<TAB>rank``.
+
+    A title that a line can't carry (one with a tab or line feed, or an empty
+    last link) fails the query, since the state could not be read back.
+    """
+    title, links = _col(title), _col(links)
+    head = F.concat(title, F.lit(TAB), rank_text(rank))
+    line = F.when(F.size(links) > F.lit(0), F.concat(head, F.lit(TAB), F.array_join(links, TAB))).otherwise(head)
+    titles = F.concat_ws("", title, links)
+    last_empty = F.coalesce(F.get(links, F.size(links) - F.lit(1)) == F.lit(""), F.lit(False))
+    damaged = titles.contains(TAB) | titles.contains("\n") | last_empty
+    message = F.concat(F.lit("rank state line can't hold the titles of page: "), title)
+    return F.when(damaged, F.raise_error(message)).otherwise(line)

@@ -18,7 +18,8 @@ Titles are resolved to 64-bit ids once, so each step shuffles only
 average partition holds (and than ``HEAVY_FLOOR``) are "heavy": their edges
 are spread evenly over all partitions instead of sitting in one, and their
 ranks (at most one row per partition, so a proven bound) are broadcast to
-those edges in each step.
+those edges in each step.  Their out-degrees come from the same small table,
+so these edges are never gathered by source.
 """
 
 from __future__ import annotations
@@ -120,12 +121,11 @@ def build_graph(
     if split_heavy:
         total_rows, widest = sizes.get.get("total"), sizes.get.get("widest")
         limit = max(HEAVY_FLOOR, math.ceil((total_rows or 0) / p))
-        heavy = vertices.where(F.col("rows") > F.lit(limit)).select("id")
+        heavy = vertices.where(F.col("rows") > F.lit(limit)).select("id", "deg")
         if (widest or 0) > limit:
             heavy_ids = cut_lineage(heavy.coalesce(1))
             heavy_edges = cut_lineage(
                 resolved_edges.join(F.broadcast(heavy_ids.withColumnRenamed("id", "src")), "src")
-                .join(degrees, "src")
                 .select("src", "dst", "mult", "deg")
                 .repartition(p, "src", "dst")
             )

@@ -5,7 +5,7 @@ A rank state is ``id, rank`` with one row per page, hash-partitioned by
 
 1. joins the state to the edges on the source id (both sides share their
    partitioning, so no exchange);
-2. weighs each edge ``rank / deg * mult`` and sums the votes per target,
+2. weighs each edge ``rank * mult / deg`` and sums the votes per target,
    with a map-side partial sum, so a hub that receives a large share of
    all links still gets at most one row per map task (the only shuffle);
 3. left-joins the sums to every page (co-partitioned again) and applies
@@ -34,18 +34,13 @@ def initial_state(graph: LinkGraph) -> DataFrame:
     return graph.vertices.select("id", F.lit(start).alias("rank"))
 
 
-def state_from_ranks(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
-    """Turn ``id, rank`` rows from elsewhere into a state partitioned like the graph."""
-    return cut_lineage(ranks.select("id", "rank").repartition(graph.partitions, "id"))
-
-
 def edge_votes(graph: LinkGraph, state: DataFrame) -> DataFrame:
     """``src, dst, vote``: the rank each resolved edge carries in the next step."""
-    vote = (F.col("rank") / F.col("deg") * F.col("mult")).alias("vote")
+    vote = (F.col("rank") * F.col("mult") / F.col("deg")).alias("vote")
     ranks = state.select(F.col("id").alias("src"), "rank")
     votes = ranks.hint("shuffle_hash").join(graph.edges, "src").select("src", "dst", vote)
     if graph.heavy_edges is not None:
-        heavy_ranks = ranks.join(F.broadcast(graph.heavy_ids.withColumnRenamed("id", "src")), "src")
+        heavy_ranks = ranks.join(F.broadcast(graph.heavy_ids.select(F.col("id").alias("src"))), "src")
         votes = votes.unionByName(
             graph.heavy_edges.join(F.broadcast(heavy_ranks), "src").select("src", "dst", vote)
         )

@@ -9,11 +9,6 @@ from linkrank.params import RankParams
 from linkrank.session import cut_lineage
 
 
-def project_ranks(state: DataFrame) -> DataFrame:
-    """``title, rank``: drops link lists and ids ahead of reporting."""
-    return state.select("title", "rank")
-
-
 def filter_significant(ranked: DataFrame, n: int, params: RankParams = RankParams()) -> DataFrame:
     """Rows whose rank is strictly above ``factor / N`` (unrounded compare)."""
     if not n:

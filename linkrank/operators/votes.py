@@ -28,11 +28,6 @@ def link_votes(state: DataFrame) -> DataFrame:
     return exploded.select("src", "dst", (F.col("rank") / F.col("deg")).alias("vote"))
 
 
-def drop_red_links(votes: DataFrame, pages: DataFrame) -> DataFrame:
-    """Votes whose target is a page title (``pages`` has ``title``)."""
-    return votes.join(pages.select(F.col("title").alias("dst")), "dst", "left_semi")
-
-
 def sum_votes(votes: DataFrame) -> DataFrame:
     """``title, votes`` per target, with a map-side partial sum."""
     return votes.groupBy(F.col("dst").alias("title")).agg(F.sum("vote").alias("votes"))

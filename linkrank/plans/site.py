@@ -18,7 +18,7 @@ from linkrank.operators.site import site_adjacency as adjacency_of
 from linkrank.operators.sketches import approx_distinct, frequent_items, quantile_rows
 from linkrank.params import RankParams
 from linkrank.plans.runs import RankRun, resume_run, start_run
-from linkrank.session import cut_lineage, run_folder
+from linkrank.session import cut_lineage, materialise, run_folder
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import read_rank_state_text, write_rank_state, write_ranking
 
@@ -85,9 +85,8 @@ def site_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         winners.select(F.col("page_id").alias("src_page_id"), F.col("title").alias("src")), "src_page_id", "left"
     ).withColumn("known", F.lit(True))
     targets = winners.select(F.col("title").alias("dst_title"), F.lit(True).alias("is_page"))
-    classified = cut_lineage(
-        distinct_links(links)
-        .select("src_page_id", "dst_title")
+    classified = materialise(
+        distinct_links(links, "src_page_id", "dst_title")
         .join(status, "src_page_id", "left")
         .join(targets, "dst_title", "left")
         .select("src", F.col("dst_title").alias("dst"), "known", "is_page")
@@ -227,7 +226,7 @@ def approx_top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     the share that must appear and the share that must not.
     """
     _, links = _tables(spark, data_dir)
-    unique = distinct_links(links)
+    unique = distinct_links(links, "dst_title")
     cut = (TOP_TARGET_SHARE + TOP_TARGET_FLOOR) / 2
     k = int(1 / TOP_TARGET_FLOOR) + 1
     items = frequent_items(unique, "dst_title", TOP_TARGET_COUNTERS, k)

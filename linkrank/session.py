@@ -150,6 +150,16 @@ def partitioned_checkpoint(df: DataFrame, key: str, parts: int, adaptive_first:
         staged.unpersist()
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint computed with adaptive execution, which splits hot join keys.
+
+    The result has no known partitioning; where later joins rely on one, use
+    :func:`cut_lineage`.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint and keep its partitioning.
 

@@ -2,7 +2,6 @@
 
 from linkrank.sources.tables import read_table, stream_table
 from linkrank.sources.text import (
-    read_adjacency_text,
     read_rank_state_text,
     scan_parts,
     write_adjacency,
@@ -13,7 +12,6 @@ from linkrank.sources.text import (
 )
 
 __all__ = [
-    "read_adjacency_text",
     "read_rank_state_text",
     "read_table",
     "scan_parts",
