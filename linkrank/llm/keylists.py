@@ -13,15 +13,23 @@ MESSAGE = "chunk long, part int, range long, data binary, more binary"
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Differences of a list of unsigned numbers, compressed."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return len(steps).to_bytes(8, "little") + pa.compress(steps.view(np.uint8), codec="zstd", asbytes=True)
+    """A list of unsigned numbers, compressed; of a sorted list, its differences.
+
+    All lowest bytes come first, then all second ones and so on: high bytes are mostly
+    zero and take next to no space on their own.
+    """
+    ranked = bool((values[1:] >= values[:-1]).all())
+    steps = np.diff(values, prepend=values.dtype.type(0)) if ranked else values
+    planes = steps.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+    return (2 * len(values) + ranked).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def expand(data: bytes, kind: type = np.uint64) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    size = n * np.dtype(kind).itemsize
-    return np.cumsum(np.frombuffer(pa.decompress(data[8:], size, codec="zstd"), kind), dtype=kind)
+    n, ranked = divmod(int.from_bytes(data[:8], "little"), 2)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * size, codec="zstd"), np.uint8).reshape(size, n)
+    values = planes.T.copy().view(kind).reshape(n)
+    return np.cumsum(values, dtype=kind) if ranked else values
 
 
 def distinct(ranked: np.ndarray) -> np.ndarray:
