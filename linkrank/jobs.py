@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "site_in_degree": site.site_in_degree,
     "site_top_linked": site.site_top_linked,
     "site_wanted_pages": site.site_wanted_pages,
+    "site_broken_links": site.site_broken_links,
     "site_graph_summary": site.site_graph_summary,
     "site_rank_run": site.site_rank_run,
     "site_rank_restart": site.site_rank_restart,

@@ -15,11 +15,12 @@ prepared once and persisted in the form each step needs:
 
 Titles are resolved to 64-bit ids once, so each step shuffles only
 ``(long, double)`` pairs.  Sources with more distinct targets than an
-average partition holds (and than ``HEAVY_FLOOR``) are "heavy": their edges
-are spread evenly over all partitions instead of sitting in one, and their
-ranks (at most one row per partition, so a proven bound) are broadcast to
-those edges in each step.  Their out-degrees come from the same small table,
-so these edges are never gathered by source.
+average partition holds are "heavy": their edges are spread evenly over all
+partitions instead of sitting in one, and their ranks (fewer rows than there
+are partitions, so a proven bound) are broadcast to those edges in each step.
+Their out-degrees come from the same small table, so these edges are never
+gathered by source.  A graph without heavy sources runs the same plan over
+empty tables.
 """
 
 from __future__ import annotations
@@ -35,12 +36,6 @@ from pyspark.sql import functions as F
 from linkrank.session import cut_lineage, partitioned_checkpoint, partitions as default_partitions
 
 
-# A source is split off only when it has more distinct targets than an
-# average partition holds and more than this many; below it one task
-# handles a source's edges with ease.
-HEAVY_FLOOR = 10_000
-
-
 @dataclass
 class LinkGraph:
     """A link graph prepared for rank steps (see the module docstring)."""
@@ -49,8 +44,8 @@ class LinkGraph:
     names: DataFrame
     vertices: DataFrame
     edges: DataFrame
-    heavy_edges: DataFrame | None
-    heavy_ids: DataFrame | None
+    heavy_edges: DataFrame
+    heavy_ids: DataFrame
     partitions: int
 
 
@@ -64,7 +59,6 @@ def build_graph(
     entries: DataFrame,
     n: int,
     partitions: int | None = None,
-    split_heavy: bool = True,
     pages_partitioned: bool = False,
 ) -> LinkGraph:
     """Prepare ``pages`` (``id, title``, titles distinct) and ``entries``.
@@ -98,8 +92,8 @@ def build_graph(
         F.count("dst").alias("rows"),
     )
     zero = F.lit(0).cast("bigint")
-    # The total and widest edge counts are observed while the vertices are
-    # written, so deciding on heavy sources costs no extra job.
+    # The edges are counted while the vertices are written, so finding the
+    # average partition costs no extra job.
     sizes = Observation(f"edge-rows-{uuid.uuid4().hex[:8]}")
     vertices = cut_lineage(
         names.select("id")
@@ -110,31 +104,21 @@ def build_graph(
             F.coalesce("red", zero).alias("red"),
             F.coalesce("rows", zero).alias("rows"),
         )
-        .observe(sizes, F.sum("rows").alias("total"), F.max("rows").alias("widest"))
+        .observe(sizes, F.sum("rows").alias("total"))
     )
 
     resolved_edges = resolved.where(F.col("dst").isNotNull())
     degrees = vertices.where(F.col("deg") > 0).select(F.col("id").alias("src"), "deg", "rows")
 
-    heavy_ids = None
-    heavy_edges = None
-    if split_heavy:
-        total_rows, widest = sizes.get.get("total"), sizes.get.get("widest")
-        limit = max(HEAVY_FLOOR, math.ceil((total_rows or 0) / p))
-        heavy = vertices.where(F.col("rows") > F.lit(limit)).select("id", "deg")
-        if (widest or 0) > limit:
-            heavy_ids = cut_lineage(heavy.coalesce(1))
-            heavy_edges = cut_lineage(
-                resolved_edges.join(F.broadcast(heavy_ids.withColumnRenamed("id", "src")), "src")
-                .select("src", "dst", "mult", "deg")
-                .repartition(p, "src", "dst")
-            )
-            resolved_edges = resolved_edges.join(
-                F.broadcast(heavy_ids.withColumnRenamed("id", "src")), "src", "left_anti"
-            )
-
+    average = math.ceil((sizes.get.get("total") or 0) / p)
+    heavy_ids = cut_lineage(vertices.where(F.col("rows") > F.lit(average)).select("id", "deg").coalesce(1))
+    heavy = F.broadcast(heavy_ids.withColumnRenamed("id", "src"))
+    heavy_edges = cut_lineage(
+        resolved_edges.join(heavy, "src").select("src", "dst", "mult", "deg").repartition(p, "src", "dst")
+    )
     edges = cut_lineage(
-        resolved_edges.repartition(p, "src")
+        resolved_edges.join(heavy, "src", "left_anti")
+        .repartition(p, "src")
         .join(degrees, "src")
         .select("src", "dst", "mult", "deg")
     )

@@ -39,12 +39,8 @@ def edge_votes(graph: LinkGraph, state: DataFrame) -> DataFrame:
     vote = (F.col("rank") * F.col("mult") / F.col("deg")).alias("vote")
     ranks = state.select(F.col("id").alias("src"), "rank")
     votes = ranks.hint("shuffle_hash").join(graph.edges, "src").select("src", "dst", vote)
-    if graph.heavy_edges is not None:
-        heavy_ranks = ranks.join(F.broadcast(graph.heavy_ids.select(F.col("id").alias("src"))), "src")
-        votes = votes.unionByName(
-            graph.heavy_edges.join(F.broadcast(heavy_ranks), "src").select("src", "dst", vote)
-        )
-    return votes
+    heavy_ranks = ranks.join(F.broadcast(graph.heavy_ids.select(F.col("id").alias("src"))), "src")
+    return votes.unionByName(graph.heavy_edges.join(F.broadcast(heavy_ranks), "src").select("src", "dst", vote))
 
 
 def vote_sums(graph: LinkGraph, state: DataFrame) -> DataFrame:

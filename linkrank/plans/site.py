@@ -72,6 +72,22 @@ def site_wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return wanted.select(F.col("dst").alias("dst_title"), "entries", "sources")
 
 
+def site_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links to pages that answer with an error: ``src_title, src_host, dst_title, http_status, entries``.
+
+    A page is broken if its latest fetch has a status of 400 or more; an unknown status isn't.
+    """
+    pages, links = _tables(spark, data_dir)
+    latest = winning_pages(pages).join(pages.select("page_id", "host", "http_status"), "page_id")
+    sources = latest.select(F.col("page_id").alias("src_id"), F.col("host").alias("src_host"))
+    broken = latest.where("http_status >= 400").select(F.col("title").alias("dst"), "http_status")
+    # Counted per source first and joined to the targets last, so that a hot target can be split.
+    counted = site_entries(pages, links).groupBy("src_id", "src", "dst").agg(F.count("*").alias("entries"))
+    return counted.join(sources, "src_id").join(broken, "dst").select(
+        F.col("src").alias("src_title"), "src_host", F.col("dst").alias("dst_title"), "http_status", "entries"
+    )
+
+
 def site_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the site graph, with the raw rows the ranking drops.
 

@@ -16,7 +16,8 @@ def test_rank_step_shuffles_only_the_vote_sums(spark):
     lines = crawl.crawl_lines(spark, data_dir("sf0.001"))
     run = start_run(crawl_pages(lines), lines.count())
     plan = _plan(rank_step(run.graph, run.states[0]))
-    assert plan.count("Exchange") == 1
+    # The broadcasts hold the sources with very many links, fewer than there are partitions.
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
     assert "Exchange hashpartitioning(dst" in plan
     assert "partial_sum" in plan
     for name in BANNED:
