@@ -13,6 +13,8 @@ are joined to the words in place and summed for each document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,19 @@ KEY_BITS = 60
 SUMS = "doc_id long, n_words long, log_sum double, n_single long"
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc_id, chunk and the text compressed on its own, so that texts are light to shuffle."""
+    for batch in batches:
+        texts = [t or b"" for t in batch["text"].to_pylist()]
+        packed = [len(t).to_bytes(8, "little") + pa.compress(t, codec="zstd", asbytes=True) for t in texts]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["chunk"], pa.array(packed, pa.binary())], ["doc_id", "chunk", "packed"])
+
+
+def _unpacked(column: pa.ChunkedArray) -> pa.Array:
+    texts = [pa.decompress(t[8:], int.from_bytes(t[:8], "little"), codec="zstd", asbytes=True) for t in column.to_pylist()]
+    return pa.array(texts, pa.large_binary())
+
+
 class _Ngrams:
     """The n-grams of a chunk's documents: keys by order, and each word's place in them."""
 
@@ -39,7 +54,7 @@ class _Ngrams:
         self.doc_ids, self.chunk = docs["doc_id"], docs["chunk"][0].as_py()
         parts: list[list[np.ndarray]] = [[] for _ in range(ORDER)]
         counts = []
-        for _, _, data, offsets in text_slices(docs["text"]):
+        for _, _, data, offsets in text_slices(_unpacked(docs["packed"])):
             data = LOWER[data]
             starts, ends, at = word_spans(data, offsets)
             words = span_hashes(data, starts, ends)
@@ -87,7 +102,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
     range_bits = int(size // 5 // RANGE_WORDS).bit_length()
-    by_chunk = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))).groupBy("chunk")
+    placed = docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"), F.col("text").cast("binary").alias("text"))
+    by_chunk = placed.mapInArrow(_packed, "doc_id long, chunk long, packed binary").groupBy("chunk")
 
     def count(group: pa.Table) -> pa.Table:
         grams, out = _Ngrams(group), []
