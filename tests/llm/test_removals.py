@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.llm.exact_duplicates import find_exact_duplicates
 from linkrank.llm.near_duplicates import families, near_duplicate_groups
@@ -45,6 +46,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     }
 
 
+@pytest.mark.parametrize("number", [None, 7])
+def test_near_duplicates_without_ids_of_their_own(spark, number):
+    bases = [prose(150, 40 + i) for i in range(3)]
+    texts = [t for b in bases for t in (b, b + " more", b + " more", "lead " + b)]
+    rows = near_duplicate_groups(table(spark, texts, [number] * len(texts)), words=2).collect()
+    kept = {r.text_key for r in rows if r.kept}
+    key = dict(spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.xxhash64("text")).collect())
+    assert len(rows) == len(texts) and {r.component_id for r in rows} == {number}
+    assert [sum(key[t] in kept for t in (b, b + " more", "lead " + b)) for b in bases] == [1, 1, 1]
+
+
 def test_like_nodes_meet_behind_an_unlike_first_one(spark, scratch):
     # Made-up signatures in one band: 0 is unlike all others, 1 and 2 are alike, 3 is alone in its band.
     bits = {0: [-1] * 6, 1: [0] * 6, 2: [7] + [0] * 5, 3: [0] * 6}
