@@ -49,35 +49,40 @@ def item_signatures(items: DataFrame) -> DataFrame:
 
 
 def find_contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, n_shared, n_shingles, containment) for every item that a document contains.
+    """(doc_id, item_id, n_shared, n_shingles, containment, text_key) for every item that a document contains.
 
     Items with fewer than five words have no shingles and match nothing; null texts
     likewise.  Items that repeat an id count as one item for each text, and the best
-    match is reported; so it is for documents that repeat an id.
+    match is reported.  Documents that repeat an id, or have none, are judged by their own
+    texts, which ``text_key`` (xxhash64) tells apart.
     """
     items = benchmark.select("item_id", word_list("text").alias("words"))
     items = items.select("item_id", shingle_list("words").alias("shingles")).where(F.size("shingles") > 0)
     signatures = broadcast_if_small(item_signatures(items))
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = docs.select("doc_id", word_list("text").alias("words"))
+    docs = docs.withColumn("text_key", F.xxhash64("text"))
+    texts = docs.select("doc_id", "text_key", word_list("text").alias("words"))
     first = F.when(F.size("words") >= WORDS, F.sequence(F.lit(0), F.size("words") - WORDS))
-    places = texts.select("doc_id", "words", F.explode_outer(first).alias("i"))  # outer: no filter that splits texts twice
+    places = texts.select("doc_id", "text_key", "words", F.explode_outer(first).alias("i"))  # outer: no filter that splits texts twice
     run = F.concat_ws(" ", *(F.get("words", F.col("i") + k) for k in range(WORDS)))
-    likely = places.select("doc_id", F.xxhash64(run).alias("hash")).join(signatures, "hash").select("doc_id", "item_id").distinct()
+    likely = places.select("doc_id", "text_key", F.xxhash64(run).alias("hash")).join(signatures, "hash")
+    likely = likely.select(F.col("doc_id").alias("likely_id"), F.col("text_key").alias("likely_key"), "item_id").distinct()
 
-    likely = likely.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids")).withColumnRenamed("doc_id", "likely_id")
-    found = docs.join(likely, F.col("doc_id").eqNullSafe(F.col("likely_id")))
-    found = found.select("doc_id", "item_ids", word_list("text").alias("words"))
-    found = found.select("doc_id", shingle_list("words").alias("own"), F.explode("item_ids").alias("item_id"))
+    likely = likely.groupBy("likely_id", "likely_key").agg(F.collect_set("item_id").alias("item_ids"))
+    found = docs.join(likely, F.col("doc_id").eqNullSafe(F.col("likely_id")) & (F.col("text_key") == F.col("likely_key")))
+    found = found.select("doc_id", "text_key", "item_ids", word_list("text").alias("words"))
+    found = found.select("doc_id", "text_key", shingle_list("words").alias("own"), F.explode("item_ids").alias("item_id"))
     shared = F.size(F.array_intersect("own", "shingles"))
-    found = found.join(items, "item_id").select("doc_id", "item_id", shared.alias("n_shared"), F.size("shingles").alias("n_shingles"))
+    found = found.join(items, "item_id")
+    found = found.select("doc_id", "text_key", "item_id", shared.alias("n_shared"), F.size("shingles").alias("n_shingles"))
     found = found.where(F.col("n_shared") * 100 >= F.col("n_shingles") * PERCENT)
     best = F.max(F.struct(F.col("n_shared") / F.col("n_shingles"), "n_shared", "n_shingles")).alias("best")
-    best = found.groupBy("doc_id", "item_id").agg(best)
-    return best.select("doc_id", "item_id", "best.n_shared", "best.n_shingles", F.col("best.col1").alias("containment"))
+    best = found.groupBy("doc_id", "text_key", "item_id").agg(best)
+    return best.select("doc_id", "item_id", "best.n_shared", "best.n_shingles", F.col("best.col1").alias("containment"), "text_key")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
-    return find_contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.drop("text_key")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_contaminated
 from linkrank.llm.decontamination import find_contained_items
 from linkrank.llm.language import identify_languages, learn_languages
 from linkrank.llm.language_model import score_documents
@@ -107,6 +108,15 @@ def test_items_inside_long_documents_are_found(spark):
     assert find_contained_items(table(spark, []), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("number", [None, 7])
+def test_only_the_texts_with_an_item_go(spark, scratch, number):
+    item = prose(40, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [prose(50, 61), f"{prose(20, 62)} {item}", prose(50, 63), None]
+    left = drop_contaminated(spark, table(spark, texts, [number] * 4), scratch).collect()
+    assert Counter(r.text for r in left) == Counter([texts[0], texts[2], None])
+
+
 def test_mixing_meets_its_targets(spark):
     totals = {1000: 1, 100: 9}
     alpha = find_alpha(totals, most_repeats=2)
