@@ -1,12 +1,12 @@
 """Mixes the sources of a corpus to target weights by temperature.
 
-A source's weight is its share of all text (in bytes) to the power ``alpha``, normalised.  An
+A source's weight is its share of all tokens to the power ``alpha``, normalised.  An
 ``alpha`` of 1 keeps the shares as they are and 0 gives all sources the same weight.
 It is found by bisection: the smallest at which no source is repeated more than
 ``most_repeats`` times as often as the largest one, or the one at which the weights
 have the wanted entropy.
 
-The weights are then realised within a budget of bytes.  A source is read in whole
+The weights are then realised within a budget of tokens.  A source is read in whole
 passes, each a new permutation of its blocks, and the last pass ends with the block that
 uses up the budget.  Without a budget, it is the smallest one at which every document is
 used at least once.
@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.joins import broadcast_if_small
+from linkrank.llm.token_files import count_tokens, default_tokenizer
+from linkrank.session import run_folder
 from linkrank.sources.tables import read_table
 
 MOST_REPEATS = 2.0
 #: A source has at least ``LEAST_BLOCKS`` blocks, so that its last pass can end near the budget.
-BLOCK_BYTES, LEAST_BLOCKS = 64 << 20, 100
+BLOCK_TOKENS, LEAST_BLOCKS = 16 << 20, 100
 
 
 def weights(totals: dict[int, int], alpha: float) -> dict[int, float]:
@@ -55,19 +57,28 @@ def find_alpha(totals: dict[int, int], most_repeats: float = MOST_REPEATS, entro
 
 
 def mix_sources(
-    docs: DataFrame, budget: float | None = None, most_repeats: float = MOST_REPEATS, entropy: float | None = None, seed: int = 6
+    docs: DataFrame,
+    budget: float | None = None,
+    most_repeats: float = MOST_REPEATS,
+    entropy: float | None = None,
+    seed: int = 6,
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` as often as the mixture uses them, with ``mix_pass`` and ``mix_place``.
 
     Ordered by ``mix_place`` (0 to 1), the sources alternate at their weights throughout.
-    A null source is a source of its own; one without any text is used once.  Columns of
-    ``docs`` named like the two new ones are replaced.
+    A null source is a source of its own; one without any tokens is used once.  Columns of
+    ``docs`` named like the two new ones are replaced.  ``tokenizer`` is the file of the
+    tokenizer that counts, by default that of the token files.
     """
     own = [c for c in docs.columns if c not in ("mix_pass", "mix_place")]
-    size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long")
-    key = F.xxhash64("doc_id", size)
+    key = F.xxhash64("doc_id", F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long"))
 
-    sizes = docs.groupBy("source").agg(F.sum(size).alias("total"))
+    folder = run_folder(docs.sparkSession, "mixing")
+    counted = count_tokens(docs.select("source", key.alias("key"), "text"), tokenizer or default_tokenizer())
+    counted.withColumnRenamed("n_tokens", "size").write.parquet(folder)
+    counted = docs.sparkSession.read.parquet(folder)
+    sizes = counted.groupBy("source").agg(F.sum("size").alias("total"))
     totals = {r["total"]: r["count"] for r in sizes.where("total > 0").groupBy("total").count().collect()}  # different sizes only
     weight = weights(totals, find_alpha(totals, most_repeats, entropy))
     if budget is None:
@@ -75,11 +86,11 @@ def mix_sources(
     passes = docs.sparkSession.createDataFrame(
         [(0, 1.0), *((t, round(budget * w / t, 9)) for t, w in weight.items())], "total long, passes double"
     )
-    blocks = F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("total") / BLOCK_BYTES))
+    blocks = F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("total") / BLOCK_TOKENS))
     plan = sizes.join(F.broadcast(passes), "total").select(F.col("source").alias("of"), "total", "passes", blocks.alias("blocks"))
     plan = broadcast_if_small(plan)
 
-    placed = docs.select("source", key.alias("key"), size.alias("size")).join(plan, F.col("source").eqNullSafe(F.col("of")))
+    placed = counted.join(plan, F.col("source").eqNullSafe(F.col("of")))
     placed = placed.groupBy("of", "total", "passes", "blocks", F.pmod("key", "blocks").alias("block")).agg(F.sum("size").alias("size"))
     turns = placed.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), (F.ceil("passes") - 1).cast("int"))))
     turn = Window.partitionBy("of", "mix_pass").orderBy(F.xxhash64("block", "mix_pass", F.lit(seed)), "block")

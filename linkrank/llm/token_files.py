@@ -162,6 +162,24 @@ def encode_texts(column: pa.Array, tokenizer: str) -> Iterator[np.ndarray]:
                 yield ids[at[i] : at[i + 1]]
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file that is used when none is named."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with ``n_tokens``, the number of ids of ``text`` without an end id, in its place."""
+    others = [c for c in docs.columns if c != "text"]
+    docs = docs.select(*others, F.col("text").cast("string").alias("text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pa.array([len(ids) for ids in encode_texts(batch.column(len(others)), tokenizer)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sizes], [*others, "n_tokens"])
+
+    return docs.mapInArrow(count, docs.select(*others).schema.add("n_tokens", "long"))
+
+
 def token_width(tokenizer: str) -> int:
     """Bits an id needs in this vocabulary."""
     return WordEncoder(tokenizer).width
@@ -235,7 +253,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Write ``docs`` as token files into a new run folder and list what they hold."""
     path = run_folder(spark, "token-files")
-    write_token_files(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_token_files(docs, path, tokenizer or default_tokenizer())
     return read_token_files(spark, path)
 
 

@@ -8,7 +8,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_contaminated
 from linkrank.llm.decontamination import find_contained_items
@@ -117,6 +116,13 @@ def test_only_the_texts_with_an_item_go(spark, scratch, number):
     assert Counter(r.text for r in left) == Counter([texts[0], texts[2], None])
 
 
+def n_tokens(docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return sum(len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in docs.select("text").collect())
+
+
 def test_mixing_meets_its_targets(spark):
     totals = {1000: 1, 100: 9}
     alpha = find_alpha(totals, most_repeats=2)
@@ -131,7 +137,15 @@ def test_mixing_meets_its_targets(spark):
     times = {(r.source, r.doc_id): r["count"] for r in mix_sources(docs).groupBy("source", "doc_id").count().collect()}
     assert len(times) == 1002 and {n for (s, _), n in times.items() if s == "small"} <= {1, 2}
     assert sum(n for (s, _), n in times.items() if s == "big") == 900
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    half = mix_sources(docs.where("source is not null"), budget=size / 2).agg(F.sum(F.octet_length("text"))).first()[0]
+    size = n_tokens(docs)
+    half = n_tokens(mix_sources(docs.where("source is not null"), budget=size / 2))
     assert half == pytest.approx(size / 2, rel=0.05)
     assert mix_sources(table(spark, [])).count() == 0
+
+
+def test_mixing_weighs_tokens_not_bytes(spark):
+    # Made-up words: both sources have as many tokens, one of them in far longer words.
+    short, long = ["a b c d"] * 200, ["information government development international"] * 200
+    docs = table(spark, short, source="short").unionByName(table(spark, long, range(200, 400), source="long"))
+    assert n_tokens(docs.where("source = 'short'")) == n_tokens(docs.where("source = 'long'"))
+    assert mix_sources(docs).count() == 400
