@@ -10,7 +10,10 @@ where texts can agree:
    that begin one byte earlier follows from it: by that byte, and by the order found
    before.  The common prefix of neighbours is carried along in the same step.  So
    every suffix of the shard is placed without comparing texts again.
-3. A window is repeated where neighbours share ``length`` bytes.
+3. An anchor with too many stretches for one sort is split: their windows get longer
+   anchors, up to the whole window, until every anchor has few.  Equal stretches are
+   repeated as they are, and one of them goes on for all.
+4. A window is repeated where neighbours share ``length`` bytes.
 
 Spark's shuffle sorts and spills the stretches on disk; shards grow in number with the
 input.  Equal stretches of one chunk of documents travel as one.
@@ -27,7 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.keylists import MESSAGE, contains, distinct, expand, key_ranges, message_table, repeated_keys, squeeze
+from linkrank.llm.joins import broadcast_if_small
 from linkrank.llm.textblocks import mix, prefix_hashes, text_slices
+from linkrank.session import run_folder
 from linkrank.sources.tables import read_table
 
 CHUNK_BYTES = 8 << 20
@@ -38,6 +43,8 @@ PIECE_BYTES, PLACE_BITS = 1 << 19, 20
 SHARD_BYTES, RANGE_BYTES = 8 << 20, 128 << 20
 #: Stretches sorted together, but for those that share an anchor.
 SORTED_TOGETHER = 4096
+#: Stretches that may share an anchor in a sort; about 2 KB of memory each.
+MOST_STRETCHES = 1 << 14
 
 STRETCH = "shard long, anchor long, chunk long, rows array<int>, starts array<long>, back int, least int, text binary"
 SPANS = "chunk long, rows array<int>, starts array<long>, ends array<long>"
@@ -66,15 +73,18 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def _stretches(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of windows with one anchor: bytes, anchor hash, row, place in the text, first and last window, anchor."""
+def _stretches(column: pa.Array, length: int, gram: int = ANCHOR) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of windows with one anchor: bytes, anchor hash, row, place in the text, first and last window, anchor.
+
+    Anchors have ``gram`` bytes.
+    """
     low = np.uint64((1 << PLACE_BITS) - 1)
     for data, rows, offsets, places in _pieces(column, length):
         if len(data) < length:
             continue
         hashes = prefix_hashes(data)
-        grams = mix(hashes(np.arange(len(data) - ANCHOR + 1), ANCHOR))
-        anchor = _least(grams & ~low | np.arange(len(grams), dtype=np.uint64), length - ANCHOR + 1) & low
+        grams = mix(hashes(np.arange(len(data) - gram + 1), gram))
+        anchor = _least(grams & ~low | np.arange(len(grams), dtype=np.uint64), length - gram + 1) & low
         anchor = anchor.astype(np.int64)
         ends = np.repeat(offsets[1:], np.diff(offsets))[: len(anchor)]
         whole = np.arange(len(anchor)) + length <= ends
@@ -129,11 +139,52 @@ def sort_by_induction(anchors: np.ndarray, texts: list[bytes], back: np.ndarray,
     return [found[least[i] : back[i] + 1, i][::-1] for i in range(n)]
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
+def split_anchors(stretches: DataFrame, length: int, shard_bits: int, most: int = MOST_STRETCHES) -> tuple[DataFrame, DataFrame]:
+    """Stretches of which at most ``most`` share an anchor, and the spans of those found equal on the way."""
+    spark, names = stretches.sparkSession, [c.split()[0] for c in STRETCH.split(", ")]
+    folder = run_folder(spark, "repeated-strings")
+    few, spans, gram, level = None, spark.createDataFrame([], SPANS), ANCHOR, 0
+
+    def longer_anchors(gram: int):
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                chunks, rows, starts = (batch.column(c).to_pylist() for c in ("chunk", "rows", "starts"))
+                for data, keys, at, places, begin, end, anchor, _ in _stretches(batch.column("text"), length, gram):
+                    shards = (keys >> np.uint64(64 - shard_bits) if shard_bits else keys * np.uint64(0)).astype(np.int64)
+                    moved = [[s + p for s in starts[i]] for i, p in zip(at.tolist(), places.tolist())]
+                    texts = [data[a : b + length].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
+                    values = [shards, keys.view(np.int64), [chunks[i] for i in at], [rows[i] for i in at], moved, anchor - begin, anchor - end, texts]
+                    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int32(), pa.int32(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names)
+
+        return split
+
+    while True:
+        stretches.write.parquet(f"{folder}/{level}")
+        stretches = spark.read.parquet(f"{folder}/{level}")
+        many = broadcast_if_small(stretches.groupBy("anchor").count().where(F.col("count") > most).select("anchor"))
+        if many.isEmpty():
+            return (stretches if few is None else few.unionByName(stretches)), spans
+        rest = stretches.join(many, "anchor", "left_anti").select(*names)
+        few = rest if few is None else few.unionByName(rest)
+        heavy = stretches.join(many, "anchor").withColumn("content", F.xxhash64("text"))
+        one = F.first(F.struct("chunk", "rows", "starts", "text")).alias("one")
+        merged = heavy.groupBy("anchor", "content").agg(F.sum(F.size("rows")).alias("copies"), one)
+        merged.write.parquet(f"{folder}/{level}-merged")
+        merged = spark.read.parquet(f"{folder}/{level}-merged")
+        equal = heavy.join(merged.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+        size = F.octet_length("text")
+        spans = spans.unionByName(equal.select("chunk", "rows", "starts", F.transform("starts", lambda s: s + size).alias("ends")))
+        gram, level = (gram + length + 1) // 2, level + 1
+        stretches = merged.select("one.*").mapInArrow(longer_anchors(gram), STRETCH)
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = 400, most: int = MOST_STRETCHES) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the bytes that are left.
 
     Texts are taken as UTF-8; null is empty.  Strings are judged on the input and never
     cross documents.  Rows that repeat an id are documents of their own.
+    At most ``most`` stretches that share an anchor are sorted together.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -215,7 +266,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
 
     repeated = by_chunk.applyInArrow(count, MESSAGE).groupBy("part", "range").applyInArrow(repeated_keys, MESSAGE)
     stretches = by_chunk.cogroup(repeated.groupBy("chunk")).applyInArrow(send, STRETCH)
-    spans = stretches.groupBy("shard").applyInArrow(sort, SPANS)
+    stretches, equal = split_anchors(stretches, length, shard_bits, most)
+    spans = stretches.groupBy("shard").applyInArrow(sort, SPANS).unionByName(equal)
     return by_chunk.cogroup(spans.groupBy("chunk")).applyInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.exact_duplicates import find_exact_duplicates
 from linkrank.llm.near_duplicates import families, near_duplicate_groups
 from linkrank.llm.repeated_passages import remove_repeated_passages
-from linkrank.llm.repeated_strings import remove_repeated_strings
+from linkrank.llm.repeated_strings import MOST_STRETCHES, STRETCH, remove_repeated_strings, split_anchors
 from tests.llm.rows import odd_texts, prose, table
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -84,9 +84,11 @@ def test_repeated_passages_equal_a_plain_loop(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == expected
 
 
-@pytest.mark.parametrize("length", [64, 400])
-def test_repeated_strings_equal_a_plain_loop(spark, length):
-    texts = [(t or "").encode() for t in odd_texts()]
+@pytest.mark.parametrize("length, most", [(64, MOST_STRETCHES), (400, MOST_STRETCHES), (400, 3)])
+def test_repeated_strings_equal_a_plain_loop(spark, length, most):
+    shared = [prose(60, 70), prose(110, 71)]  # about 300 and 550 bytes, each in surroundings of its own
+    docs = odd_texts() + [f"{prose(80, 200 + i)} {shared[i % 2]} {prose(80, 300 + i)}" for i in range(24)]
+    texts = [(t or "").encode() for t in docs]
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     expected = {}
     for number, t in enumerate(texts):
@@ -96,10 +98,20 @@ def test_repeated_strings_equal_a_plain_loop(spark, length):
                 gone[i : i + length] = b"\1" * length
         left = bytes(x for x, g in zip(t, gone) if not g)
         expected[number] = (len(t), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(left).hexdigest())
-    rows = remove_repeated_strings(table(spark, odd_texts()), length).collect()
+    rows = remove_repeated_strings(table(spark, docs), length, most).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == expected
 
 
+def test_few_stretches_share_an_anchor(spark):
+    # Made-up stretches around one passage of 300 bytes, all under one anchor.
+    passage = prose(70, 80)[:300]
+    texts = [(prose(30, 400 + i)[:100] + passage + prose(30, 500 + i)[:100]).encode() for i in range(40)]
+    rows = [(0, 5, 0, [i], [0], 100, 0, t) for i, t in enumerate(texts)]
+    few, equal = split_anchors(spark.createDataFrame(rows, STRETCH), 400, 0, most=4)
+    assert few.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 4
+    assert few.count() >= 40 and equal.count() == 0
+
+
 def test_exact_duplicates_over_arriving_files(spark, scratch):
     texts, folder = odd_texts(), f"{scratch}/run"
     table(spark, texts[:8]).coalesce(1).write.parquet(f"file://{scratch}/docs")
