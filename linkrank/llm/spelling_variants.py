@@ -4,10 +4,10 @@ Words are cut into bigrams.  The rarest bigrams of a word are its prefix, and tw
 that don't overlap are its pivots.  One inserted, deleted or replaced letter spoils at
 most one of two pivots, and the other one still stands in the prefix of the word that
 has the later prefix end.  So looking up every word's pivots among all prefixes finds
-every pair of words that are one letter apart.  The letter that differs stands either
-behind or before the shared bigram, so the words must also agree from their beginning
-up to it, or from it to their end.  This keeps the lookups short; each pair that is left is
-verified by its edit distance.
+every pair of words that are one letter apart.  The shared bigram has moved by one place
+at most, and one half of the words is the same too, so it belongs to what is looked up.
+This keeps the lists of words short that share a key; each pair found is verified by its
+edit distance.
 """
 
 import math
@@ -55,10 +55,17 @@ def _pivots(places: pd.Series, costs: pd.Series) -> pd.Series:
 
 
 def _lookup_keys(word: Column, place: Column) -> Column:
-    """The word up to the bigram at ``place`` (from 1), and from that bigram on."""
-    head = F.struct(F.lit(True).alias("head"), F.substr(word, F.lit(1), place + 1).alias("text"))
-    tail = F.struct(F.lit(False).alias("head"), F.substr(word, place).alias("text"))
-    return F.array(head, tail)
+    """Hashes of the bigram at ``place`` (from 1) with the first and with the last half of the word.
+
+    Halves are cut as for the shorter one of two words, which may be this one or one a letter shorter.
+    """
+    bigram, size = F.substr(word, place, F.lit(2)), F.length(word)
+    keys = []
+    for shorter in (size, size - 1):
+        half = F.floor(shorter / 2).cast("int")
+        keys += [F.xxhash64(F.lit("first"), shorter, F.substr(word, F.lit(1), half), bigram)]
+        keys += [F.xxhash64(F.lit("last"), shorter, F.substr(word, size - half + 1), bigram)]
+    return F.array(*keys)
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -82,10 +89,10 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     def keys(column: str) -> DataFrame:
         placed = indexed.select("word", "n", F.explode(column).alias("place"))
-        return placed.select("word", "n", F.explode(_lookup_keys(F.col("word"), F.col("place"))).alias("key"))
+        return placed.select("word", "n", "place", F.explode(_lookup_keys(F.col("word"), F.col("place"))).alias("key"))
 
     a, b = keys("pivots").alias("a"), keys("prefix").alias("b")
-    close = F.abs(F.length("a.word") - F.length("b.word")) <= 1
+    close = F.abs(F.col("a.place") - F.col("b.place")) <= 1
     one_apart = F.levenshtein("a.word", "b.word", 1) == 1
     found = a.join(b, (F.col("a.key") == F.col("b.key")) & close & one_apart)
     ways = [F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{x}.n").alias("n"), F.col(f"{y}.word").alias("near"), F.col(f"{y}.n").alias("near_n")) for x, y in ("ab", "ba")]
