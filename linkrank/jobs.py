@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "dangling_pages": crawl.dangling_pages,
     "pages_without_inlinks": crawl.pages_without_inlinks,
     "wanted_pages": crawl.wanted_pages,
+    "crawl_link_repair": crawl.crawl_link_repair,
     "crawl_graph_summary": crawl.crawl_graph_summary,
     "crawl_line_audit": crawl.crawl_line_audit,
     # crawl ranking
@@ -38,6 +39,7 @@ JOBS: dict[str, Job] = {
     "top_ranked_pages": crawl.top_ranked_pages,
     "vote_contributors": crawl.vote_contributors,
     "rank_until_stable": crawl.rank_until_stable,
+    "crawl_click_depth": crawl.crawl_click_depth,
     "approx_rank_quantiles": crawl.approx_rank_quantiles,
     # saved rank state
     "read_rank_state": state.read_rank_state,
@@ -60,12 +62,16 @@ JOBS: dict[str, Job] = {
     "site_rank_restart": site.site_rank_restart,
     "host_rank_totals": site.host_rank_totals,
     "site_host_links": site.site_host_links,
+    "site_related_pages": site.site_related_pages,
+    "site_topic_ranks": site.site_topic_ranks,
+    "site_search_index": site.site_search_index,
     "approx_distinct_targets": site.approx_distinct_targets,
     "approx_inlink_quantiles": site.approx_inlink_quantiles,
     "approx_top_targets": site.approx_top_targets,
     # deltas
     "delta_quarantine": deltas.delta_quarantine,
     "delta_merge": deltas.delta_merge,
+    "crawl_sync": deltas.crawl_sync,
     "rank_after_deltas": deltas.rank_after_deltas,
     # streams
     "delta_stream_merge": streaming.delta_stream_merge,

@@ -73,6 +73,32 @@ def quarantine_deltas(deltas: DataFrame) -> DataFrame:
     return bad.select("delta_id", "file_name", "line_no", "line", reason.alias("reason"))
 
 
+def quarantine_removals(removals: DataFrame) -> DataFrame:
+    """Removal records without a title, in the form of :func:`quarantine_deltas`."""
+    bad = removals.where(F.col("title").isNull()).dropDuplicates(["removal_id"])
+    return bad.select(F.col("removal_id").alias("delta_id"), "file_name", "line_no", F.col("title").alias("line"), F.lit("null").alias("reason"))
+
+
+def sync_pages(crawl_lines: DataFrame, deltas: DataFrame, removals: DataFrame) -> DataFrame:
+    """Apply delivered link lists and page removals: ``title, links, change`` of each title that ever had a line.
+
+    All crawl lines come first, then the delivered records by ``(file_name, line_no)``; on equal places
+    removals come last, then greater ids.  The last record that names a title decides, so a later line
+    brings a removed page back.  ``links`` is null for removed pages.
+    """
+    delivered = {"later": F.lit(True), "removal": F.lit(False)}
+    columns = ["later", "file_name", "line_no", "removal", "id", "title", "links"]
+    base = parse_adjacency(crawl_lines.withColumnRenamed("line_id", "id")).withColumns({**delivered, "later": F.lit(False)})
+    changed = parse_adjacency(valid_deltas(deltas).withColumnRenamed("delta_id", "id")).withColumns(delivered)
+    gone = removals.where(F.col("title").isNotNull()).dropDuplicates(["removal_id"]).withColumnRenamed("removal_id", "id")
+    gone = gone.withColumns({**delivered, "removal": F.lit(True), "links": F.lit(None).cast("array<string>")})
+    records = base.select(*columns).unionByName(changed.select(*columns)).unionByName(gone.select(*columns))
+    last = F.max_by(F.struct("links", "removal", "later"), F.struct(*columns[:5])).alias("last")
+    pages = records.groupBy("title").agg(last, F.min("later").alias("new"), F.min("removal").alias("never_a_page"))
+    change = F.when(F.col("last.removal"), "removed").when(F.col("new"), "added").when(F.col("last.later"), "updated").otherwise("unchanged")
+    return pages.where("not never_a_page").select("title", F.col("last.links").alias("links"), change.alias("change"))
+
+
 def merge_deltas(crawl_lines: DataFrame, deltas: DataFrame) -> DataFrame:
     """Upsert delta lines into the crawl adjacency.
 

@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import profile
 from linkrank.operators.adjacency import count_lines, dedupe_pages, out_degree, parse_adjacency
+from linkrank.operators.paths import click_depths
 from linkrank.operators.rank import edge_votes, run_until_stable
+from linkrank.operators.repair import link_corrections, repair_links
 from linkrank.operators.sketches import quantile_rows
 from linkrank.operators.report import filter_significant, rank_order, top_per_group, top_rows
 from linkrank.params import RankParams
 from linkrank.plans.pipeline import rank_lines
 from linkrank.plans.runs import crawl_pages, crawl_run, start_run
-from linkrank.session import cut_lineage, run_folder
+from linkrank.session import cut_lineage, materialise, run_folder
 from linkrank.sources.tables import read_table
+from linkrank.sources.text import write_adjacency
 
 PARAMS = RankParams()
+# The page that visitors of the crawled site see first.
+FRONT_PAGE = "Front_Page"
 
 
 def crawl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,3 +249,21 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     score = (F.col("rank") * F.lit(float(run.n))).alias("score")
     return quantile_rows(run.states[run.last()].select(score), "score", [0.1, 0.5, 0.9, 0.99])
 
+
+def crawl_click_depth(spark: SparkSession, data_dir: str, start: str = FRONT_PAGE) -> DataFrame:
+    """``title, depth, via``: clicks from the front page to each page, null where no path leads."""
+    lines = crawl_lines(spark, data_dir)
+    return click_depths(start_run(crawl_pages(lines), lines.count(), PARAMS, pages_have_joins=False).graph, start)
+
+
+def crawl_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``title, links, repaired`` after links that miss their page by case, spaces or Unicode form are mended.
+
+    Writes the repaired adjacency as tab-separated part files and the corrections as Parquet, in a new run folder.
+    """
+    out = run_folder(spark, "crawl_link_repair")
+    adjacency = materialise(crawl_adjacency(spark, data_dir))
+    link_corrections(adjacency).write.parquet(f"{out}/corrections")
+    repaired = materialise(repair_links(adjacency, spark.read.parquet(f"{out}/corrections")))
+    write_adjacency(repaired, f"{out}/adjacency")
+    return repaired

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.adjacency import merge_deltas, quarantine_deltas, valid_deltas
+from linkrank.operators.adjacency import merge_deltas, quarantine_deltas, quarantine_removals, sync_pages, valid_deltas
 from linkrank.operators.report import filter_significant
 from linkrank.params import RankParams
 from linkrank.plans.runs import start_run
@@ -54,6 +54,21 @@ def delta_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("title", "links", "from_delta")
 
 
+def crawl_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``title, links, change`` after all delivered link lists and page removals.
+
+    Writes the current adjacency, without removed pages, as tab-separated part files and the
+    records that can't be applied as Parquet, in a new run folder.
+    """
+    lines, deltas = _tables(spark, data_dir)
+    removals = read_table(spark, data_dir, "crawl_removals")
+    out = run_folder(spark, "crawl_sync")
+    quarantine_deltas(deltas).unionByName(quarantine_removals(removals)).write.parquet(f"{out}/quarantine")
+    pages = cut_lineage(sync_pages(lines, deltas, removals))
+    write_adjacency(pages.where("change != 'removed'"), f"{out}/adjacency")
+    return pages
+
+
 def rank_after_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """``title, rank`` above 5/N after eight steps over the merged graph.
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import profile
-from linkrank.operators.report import filter_significant, snapshots, top_rows
+from linkrank.operators.related import most_related, shared_linkers
+from linkrank.operators.report import filter_significant, snapshots, top_rows, with_positions
+from linkrank.operators.search import word_index
 from linkrank.operators.site import distinct_links, site_entries, winning_hosts, winning_pages
 from linkrank.operators.site import site_adjacency as adjacency_of
 from linkrank.operators.sketches import approx_distinct, frequent_items, quantile_rows
+from linkrank.operators.topics import topic_ranks
 from linkrank.params import RankParams
 from linkrank.plans.runs import RankRun, resume_run, start_run
 from linkrank.session import cut_lineage, materialise, run_folder
@@ -272,3 +275,41 @@ def site_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("src_id").alias("src_pages"),
         F.count_distinct("dst_id").alias("dst_pages"),
     )
+
+
+def site_related_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``title, place, related, common, similarity``: the pages most often linked together with each page."""
+    winners, entries = _kept_entries(spark, data_dir)
+    # Numbered in the order of their titles, so numbers break ties as titles do.
+    numbered = with_positions(winners.select("title"), [F.col("title").asc()], "page")
+    links = entries.select(F.col("src_id").alias("src"), F.col("dst").alias("title")).distinct().join(numbered, "title")
+    related = most_related(shared_linkers(materialise(links.select("src", "page"))), k)
+    others = numbered.select(F.col("title").alias("related"), F.col("page").alias("other"))
+    return related.join(numbered, "page").join(others, "other").select("title", "place", "related", "common", "similarity")
+
+
+def site_topic_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``host, title, title_host, rank``: pages above 5/N elsewhere if only the host's pages receive fresh rank."""
+    pages, _ = _tables(spark, data_dir)
+    graph = site_run_start(spark, data_dir).graph
+    hosted = materialise(winning_hosts(pages).withColumnRenamed("page_id", "id"))
+    ranks = topic_ranks(graph, hosted.select(F.col("host").alias("topic"), "id"), PARAMS)
+    return filter_significant(ranks, graph.n, PARAMS).join(hosted, "id").where("topic != host").select(
+        F.col("topic").alias("host"), "title", F.col("host").alias("title_host"), "rank"
+    )
+
+
+def site_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, title, in_title, anchor_entries, rank`` for the words of page titles and of links to them.
+
+    Writes the index sorted by word and falling rank, in a new run folder.  The files split it by all
+    sort columns, so the pages of a very common word fill several files, one after another.
+    """
+    pages, links = _tables(spark, data_dir)
+    run = site_run_start(spark, data_dir).extend(PARAMS.iterations)
+    ranked = run.ranked(run.last()).select("title", "rank")
+    anchors = site_entries(pages, links, "anchor").select(F.col("dst").alias("title"), "anchor")
+    out = f"{run_folder(spark, 'site_search_index')}/index"
+    index = word_index(ranked.select("title"), anchors).join(ranked, "title").select("word", "title", "in_title", "anchor_entries", "rank")
+    index.orderBy("word", F.col("rank").desc(), "title").write.parquet(out)
+    return spark.read.parquet(out)

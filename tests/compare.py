@@ -12,6 +12,7 @@ TABLES = [
     "crawl_lines",
     "state_lines",
     "crawl_deltas",
+    "crawl_removals",
     "site_pages",
     "site_links",
 ]
