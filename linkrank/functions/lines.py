@@ -106,22 +106,40 @@ def rank_text(rank: Column | str) -> Column:
     return F.when((decimals > F.lit(1)) & (shorter.try_cast("double") == rank), shorter).otherwise(text)
 
 
+def _held(line: Column, title: Column, links: Column | None = None, what: str = "adjacency") -> Column:
+    """``line``, unless it could not be read back: titles hold tabs or line breaks, or the last link is empty.
+
+    A carriage return ends a line too when text is read.
+    """
+    titles = title if links is None else F.concat_ws("", title, links)
+    damaged = titles.contains(TAB) | titles.contains("\n") | titles.contains("\r")
+    if links is not None:
+        damaged |= F.coalesce(F.get(links, F.size(links) - F.lit(1)) == F.lit(""), F.lit(False))
+    message = F.concat(F.lit(f"{what} line can't hold the titles of page: "), title)
+    return F.when(damaged, F.raise_error(message)).otherwise(line)
+
+
 def adjacency_line(title: Column | str, links: Column | str) -> Column:
-    """``title<TAB>link...``; a page without links becomes ``title<TAB>``."""
-    return F.concat(_col(title), F.lit(TAB), F.array_join(_col(links), TAB))
+    """``title<TAB>link...``; a page without links becomes ``title<TAB>``.
+
+    A title that a line can't carry fails the query.
+    """
+    title, links = _col(title), _col(links)
+    return _held(F.concat(title, F.lit(TAB), F.array_join(links, TAB)), title, links)
+
+
+def ranking_line(title: Column | str, rank: Column | str) -> Column:
+    """``title<TAB>rank``; a title that a line can't carry fails the query."""
+    title = _col(title)
+    return _held(F.concat(title, F.lit(TAB), rank_text(rank)), title, what="ranking")
 
 
 def state_line(title: Column | str, rank: Column | str, links: Column | str) -> Column:
     """``title<TAB>rank<TAB>link...``; a page without links becomes ``title<TAB>rank``.
 
-    A title that a line can't carry (one with a tab or line feed, or an empty
-    last link) fails the query, since the state could not be read back.
+    A title that a line can't carry fails the query.
     """
     title, links = _col(title), _col(links)
     head = F.concat(title, F.lit(TAB), rank_text(rank))
     line = F.when(F.size(links) > F.lit(0), F.concat(head, F.lit(TAB), F.array_join(links, TAB))).otherwise(head)
-    titles = F.concat_ws("", title, links)
-    last_empty = F.coalesce(F.get(links, F.size(links) - F.lit(1)) == F.lit(""), F.lit(False))
-    damaged = titles.contains(TAB) | titles.contains("\n") | last_empty
-    message = F.concat(F.lit("rank state line can't hold the titles of page: "), title)
-    return F.when(damaged, F.raise_error(message)).otherwise(line)
+    return _held(line, title, links, "rank state")

@@ -28,3 +28,9 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
     """Raise before any work when an output already exists."""
     if path_exists(spark, path):
         raise FileExistsError(f"output already exists: {path}")
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate results; only for one that the caller has just made."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)

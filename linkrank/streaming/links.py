@@ -4,23 +4,43 @@ Re-delivered rows are identical copies with the same ``link_id``.  The
 stream drops repeats with Spark's streaming dedupe (its state holds the
 ids seen so far), counts distinct sources with a second dedupe on the
 (target, source) pair, and keeps the totals in a streaming aggregation.
-Each micro-batch emits the new totals of the keys it changed, and they are
-upserted into the totals table.  Late rows count in their own hour; no
+Each micro-batch emits the new totals of the keys it changed, and they
+replace the old ones in a keyed table.  Late rows count in their own hour; no
 watermark drops them, so results do not depend on batch sizes, arrival
 order or restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.session import stateful_session
 from linkrank.sources.tables import stream_table
-from linkrank.streaming.tables import read_upserts, write_batch
+from linkrank.streaming.tables import BUCKET, KeyedTable
 
 TOTALS_SCHEMA = "dst_title string, entries bigint, sources bigint, first_seen timestamp, last_seen timestamp"
 HOURLY_SCHEMA = "window_start timestamp, dst_title string, entries bigint, sources bigint"
+# Buckets of a table of counts.
+BUCKETS = 64
+
+
+def _newest(keys: list[str], schema: str) -> Callable[[DataFrame], DataFrame]:
+    """Per key, the row with the most entries: counts only grow, so it is the newest."""
+    values = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
+    columns = [*keys, *(F.col(f"v.{c}").alias(c) for c in values)]
+    return lambda rows: rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("v")).select(*columns)
+
+
+def totals_table(folder: str, buckets: int = BUCKETS) -> KeyedTable:
+    return KeyedTable(f"{folder}/totals", ["dst_title"], TOTALS_SCHEMA, buckets, _newest(["dst_title"], TOTALS_SCHEMA))
+
+
+def hourly_table(folder: str, buckets: int = BUCKETS) -> KeyedTable:
+    keys = ["window_start", "dst_title"]
+    return KeyedTable(f"{folder}/totals", keys, HOURLY_SCHEMA, buckets, _newest(keys, HOURLY_SCHEMA))
 
 
 def _counted(links: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,9 +75,11 @@ def hourly_counts(links: DataFrame) -> DataFrame:
     )
 
 
-def _start(spark: SparkSession, counts: DataFrame, folder: str, available_now: bool):
+def _start(counts: DataFrame, table: KeyedTable, folder: str, available_now: bool):
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{folder}/totals", batch_id)
+        batch = batch.persist()
+        table.upsert(batch, batch_id)
+        batch.unpersist()
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -74,7 +96,7 @@ def start_inlink_totals(
 ):
     """Start the running in-link totals stream over the link files at ``links_path``."""
     counts = inlink_totals(stream_table(stateful_session(spark), links_path, max_files_per_trigger))
-    return _start(spark, counts, folder, available_now)
+    return _start(counts, totals_table(folder), folder, available_now)
 
 
 def start_hourly_counts(
@@ -83,12 +105,12 @@ def start_hourly_counts(
 ):
     """Start the per-hour link count stream over the link files at ``links_path``."""
     counts = hourly_counts(stream_table(stateful_session(spark), links_path, max_files_per_trigger))
-    return _start(spark, counts, folder, available_now)
+    return _start(counts, hourly_table(folder), folder, available_now)
 
 
 def current_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return read_upserts(spark, f"{folder}/totals", ["dst_title"], TOTALS_SCHEMA)
+    return totals_table(folder).read(spark).drop(BUCKET)
 
 
 def current_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return read_upserts(spark, f"{folder}/totals", ["window_start", "dst_title"], HOURLY_SCHEMA)
+    return hourly_table(folder).read(spark).drop(BUCKET)

@@ -4,11 +4,14 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import merge_deltas, quarantine_deltas
 from linkrank.streaming import deltas, links
-from linkrank.streaming.jobs import start_incremental_rank
-from linkrank.plans.deltas import rank_after_deltas
+from linkrank.operators.rank import run_until_stable
+from linkrank.plans.runs import start_run
+from linkrank.session import materialise
+from linkrank.streaming.ranks import LEAST_CHANGE, current_ranks, start_incremental_rank
 from tests.compare import same_rows
 from tests.conftest import data_dir
 
@@ -50,13 +53,13 @@ def test_delta_stream_merge_equals_batch_merge(spark, scratch, seed, pieces):
     inbox, out = f"{scratch}/inbox", f"{scratch}/merge"
     # First run sees part of the files and stops; the restart picks up the rest.
     _stage(paths[: pieces // 2], inbox)
-    deltas.start_delta_merge(spark, inbox, out, max_files_per_trigger=1).awaitTermination()
+    base = spark.read.parquet(f"{SOURCE}/crawl_lines.parquet")
+    deltas.start_delta_merge(spark, base, inbox, out, max_files_per_trigger=1).awaitTermination()
     _stage(paths[pieces // 2 :], inbox)
-    deltas.start_delta_merge(spark, inbox, out, max_files_per_trigger=2).awaitTermination()
+    deltas.start_delta_merge(spark, base, inbox, out, max_files_per_trigger=2).awaitTermination()
 
-    base = spark.read.parquet(f"{SOURCE}/crawl_lines.parquet")
     expected = merge_deltas(base, spark.read.parquet(f"{SOURCE}/crawl_deltas.parquet"))
-    got = deltas.current_adjacency(base, out)
+    got = spark.read.parquet(f"{out}/adjacency")
     cols = ["title", "links", "from_delta"]
     ok, why = same_rows(_rows(got, cols), _rows(expected, cols))
     assert ok, why
@@ -89,28 +92,47 @@ def test_link_streams_equal_batch_counts(spark, scratch, kind):
 
     batch = spark.read.parquet(f"{SOURCE}/site_links.parquet")
     if kind == "totals":
-        expected, got = links.inlink_totals(batch), links.current_totals(spark, out)
+        expected, got = links.inlink_totals(batch), spark.read.parquet(f"{out}/totals")
     else:
-        expected, got = links.hourly_counts(batch), links.current_hourly(spark, out)
+        expected, got = links.hourly_counts(batch), spark.read.parquet(f"{out}/totals")
     cols = expected.columns
     ok, why = same_rows(_rows(got.select(*cols), cols), _rows(expected, cols))
     assert ok, why
 
 
-def test_incremental_rank_ends_at_the_batch_ranking(spark, scratch):
+def test_a_batch_rewrites_only_its_buckets_and_survives_a_stop(spark, scratch):
+    def rows(*pairs):
+        return spark.createDataFrame([(title, n, n, None, None) for title, n in pairs], links.TOTALS_SCHEMA)
+
+    table = links.totals_table(scratch, buckets=16)
+    table.upsert(rows(*((f"t{i}", 1) for i in range(100))), 0)
+    before = set(spark.read.parquet(table.path).inputFiles())
+    table.stage(rows(("t1", 5), ("new", 1)), 1)  # stopped here: the next start replays the batch
+    assert {r.entries for r in table.read(spark).collect()} == {1}
+    table.upsert(rows(("t1", 5), ("new", 1)), 1)
+    table.upsert(rows(("t1", 5), ("new", 1)), 1)
+    after = spark.read.parquet(table.path)
+    assert {r.dst_title: r.entries for r in after.collect()} == {f"t{i}": 1 for i in range(100)} | {"t1": 5, "new": 1}
+    assert after.count() == 101 and 1 <= len(before - set(after.inputFiles())) <= 2
+
+
+def test_incremental_ranks_agree_with_a_full_run(spark, scratch):
     frame = pd.read_parquet(f"{SOURCE}/crawl_deltas.parquet")
-    paths = _split(frame, f"{scratch}/pieces", 2, 9)
+    paths = _split(frame, f"{scratch}/pieces", 3, 9)
     inbox, out = f"{scratch}/inbox", f"{scratch}/ranks"
-    _stage(paths, inbox)
     base = spark.read.parquet(f"{SOURCE}/crawl_lines.parquet")
+    _stage(paths[:1], inbox)
+    start_incremental_rank(spark, base, inbox, out).awaitTermination()
+    _stage(paths[1:], inbox)
     start_incremental_rank(spark, base, inbox, out, max_files_per_trigger=1).awaitTermination()
-    ranks = spark.read.parquet(f"{out}/ranks")
-    last = ranks.agg({"batch_id": "max"}).first()[0]
-    assert last == 1
-    final = ranks.where(f"batch_id = {last}").where("rank > 5.0 / n").select("title", "rank")
-    expected = rank_after_deltas(spark, SOURCE)
-    ok, why = same_rows(_rows(final, ["title", "rank"]), _rows(expected, ["title", "rank"]))
-    assert ok, why
+    n = base.count() + deltas.applied_records(spark, out).count()
+    merged = merge_deltas(base, spark.read.parquet(f"{SOURCE}/crawl_deltas.parquet"))
+    pages = materialise(merged.select(F.monotonically_increasing_id().alias("id"), "title", "links"))
+    run = start_run(pages, n)
+    full, _ = run_until_stable(run.graph, run.states[0], 1e-9, 300)
+    pairs = current_ranks(spark, out, n).join(full.join(run.graph.names, "id").select("title", F.col("rank").alias("full")), "title").collect()
+    assert len(pairs) == merged.count()
+    assert sum(abs(r["rank"] - r.full) for r in pairs) < 3 * LEAST_CHANGE * len(pairs) / n + 1e-5
 
 
 def test_hourly_counts_of_a_folder_given_by_uri(spark, scratch):
