@@ -10,6 +10,8 @@ before are then compared with that text byte by byte.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,9 @@ def find_exact_duplicates(spark: SparkSession, path: str, folder: str | None = N
         "doc_id", "digest", "row", F.coalesce("n", F.lit(1)).alias("n"), F.coalesce("keep", "row").alias("keep"),
         F.coalesce(F.col("text") == F.col("kept_text"), F.lit(True)).alias("same"),
     )
-    compared.write.parquet(f"{folder}/compared")
-    compared = spark.read.parquet(f"{folder}/compared")
+    path = f"{folder}/compared-{uuid.uuid4().hex[:12]}"
+    compared.write.parquet(path)
+    compared = spark.read.parquet(path)
     clashes = compared.where("not same").select("digest").distinct()
     if not clashes.isEmpty():
         # Different texts with one digest: these are grouped by the texts themselves.

@@ -17,6 +17,7 @@ runs of boundaries count as one.
 from __future__ import annotations
 
 import functools
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,13 +39,12 @@ EDGE = [pa.scalar(x, pa.large_string()) for x in ("", " ")]
 
 @functools.cache
 def _letter_codes() -> np.ndarray:
-    """A code for each character: a-z have their own, others share the rest by number; the last stands for all above."""
-    codes = np.zeros((1 << 17) + 1, np.uint8)
-    for c in range(1 << 17):
+    """A code for each character: a-z have their own, others share the rest by number."""
+    codes = np.zeros(sys.maxunicode + 1, np.uint8)
+    for c in range(len(codes)):
         if chr(c).isalpha():
             low = ord(chr(c).lower()[0])
             codes[c] = low - 96 if 97 <= low <= 122 else 27 + low % (CODES - 27)
-    codes[-1] = CODES - 1
     return codes
 
 
@@ -63,7 +63,7 @@ def letter_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]
     for _, _, data, offsets in text_slices(column, 1 << 20):
         head = (data & 0xC0) != 0x80  # first byte of each character
         points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-        codes = _letter_codes()[np.minimum(points, 1 << 17)]
+        codes = _letter_codes()[points]
         at = np.append(0, np.cumsum(head))[offsets]
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(at))
         first = np.zeros(len(codes), bool)

@@ -73,10 +73,10 @@ def test_languages_are_told_apart(spark):
     parts = {"aa": ["thing", "which", "other"], "bb": ["eaux", "elle", "quoi"], "cc": ["schl", "zung", "keit"]}
     rows = [(i, " ".join(p[(i * k) % 3] for k in range(1, 30)), lang) for i in range(20) for lang, p in parts.items()]
     known = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    asked = table(spark, ["other thing", "elle eaux", "keit zung", None, "", "12 !", "a"])
+    asked = table(spark, ["other thing", "elle eaux", "keit zung", None, "", "12 !", "\U0001f3f4\U000e0067\U000e0062\U000e007f", "a"])
     found = {r.doc_id: r for r in identify_languages(asked, known).collect()}
-    assert [found[i].lang_pred for i in range(6)] == ["aa", "bb", "cc", "und", "und", "und"]
-    assert found[6].lang_pred in parts and all(0 <= r.score <= 1 for r in found.values())
+    assert [found[i].lang_pred for i in range(7)] == ["aa", "bb", "cc", "und", "und", "und", "und"]
+    assert found[7].lang_pred in parts and all(0 <= r.score <= 1 for r in found.values())
 
 
 def test_toxicity_on_held_out_rows(spark):

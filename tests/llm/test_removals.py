@@ -115,11 +115,11 @@ def test_few_stretches_share_an_anchor(spark):
 def test_exact_duplicates_over_arriving_files(spark, scratch):
     texts, folder = odd_texts(), f"{scratch}/run"
     table(spark, texts[:8]).coalesce(1).write.parquet(f"file://{scratch}/docs")
-    first = find_exact_duplicates(spark, f"file://{scratch}/docs", folder + "1").collect()
+    first = find_exact_duplicates(spark, f"file://{scratch}/docs", folder).collect()
     assert sum(r.kept for r in first) == len({t or "" for t in texts[:8]})
     ids = [*range(8, len(texts)), 5, None]  # the last two repeat a row and its text
     table(spark, [*texts[8:], texts[5], texts[5]], ids).coalesce(1).write.mode("append").parquet(f"file://{scratch}/docs")
-    rows = find_exact_duplicates(spark, f"file://{scratch}/docs", folder + "2").collect()
+    rows = find_exact_duplicates(spark, f"file://{scratch}/docs", folder).collect()
     every = [*enumerate(texts), (5, texts[5]), (None, texts[5])]
     size = Counter(t or "" for _, t in every)
     largest = {}
