@@ -5,9 +5,9 @@ that don't overlap are its pivots.  One inserted, deleted or replaced letter spo
 most one of two pivots, and the other one still stands in the prefix of the word that
 has the later prefix end.  So looking up every word's pivots among all prefixes finds
 every pair of words that are one letter apart.  The shared bigram has moved by one place
-at most, and one half of the words is the same too, so it belongs to what is looked up.
-This keeps the lists of words short that share a key; each pair found is verified by its
-edit distance.
+at most.  The letter that differs lies in one quarter of the words, and what stands before
+and behind that quarter is the same too, so it belongs to what is looked up.  This keeps
+the lists of words short that share a key; each pair found is verified by its edit distance.
 """
 
 import math
@@ -55,16 +55,17 @@ def _pivots(places: pd.Series, costs: pd.Series) -> pd.Series:
 
 
 def _lookup_keys(word: Column, place: Column) -> Column:
-    """Hashes of the bigram at ``place`` (from 1) with the first and with the last half of the word.
+    """Hashes of the bigram at ``place`` (from 1) with all of the word but one of its quarters.
 
-    Halves are cut as for the shorter one of two words, which may be this one or one a letter shorter.
+    Quarters are cut as for the shorter one of two words, which may be this one or one a letter shorter.
     """
     bigram, size = F.substr(word, place, F.lit(2)), F.length(word)
     keys = []
     for shorter in (size, size - 1):
-        half = F.floor(shorter / 2).cast("int")
-        keys += [F.xxhash64(F.lit("first"), shorter, F.substr(word, F.lit(1), half), bigram)]
-        keys += [F.xxhash64(F.lit("last"), shorter, F.substr(word, size - half + 1), bigram)]
+        cuts = [F.floor(shorter * part / 4).cast("int") for part in range(5)]
+        for part, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            before, behind = F.substr(word, F.lit(1), start), F.substr(word, size - shorter + end + 1)
+            keys.append(F.xxhash64(F.lit(part), shorter, before, behind, bigram))
     return F.array(*keys)
 
 
