@@ -18,14 +18,14 @@ pages AS (
 entries AS (
   SELECT title AS src, unnest(links) AS dst FROM pages
 ),
-walks(title, depth) AS (
+depths(title, depth) USING KEY (title) AS (
   SELECT title, 0 FROM pages WHERE title = 'Front_Page'
   UNION
-  SELECT p.title, w.depth + 1
-  FROM walks w JOIN entries e ON e.src = w.title JOIN pages p ON p.title = e.dst
-  WHERE w.depth < (SELECT count(*) FROM pages)
+  SELECT p.title, min(d.depth) + 1
+  FROM depths d JOIN entries e ON e.src = d.title JOIN pages p ON p.title = e.dst
+  WHERE p.title NOT IN (SELECT title FROM recurring.depths)
+  GROUP BY p.title
 ),
-depths AS (SELECT title, min(depth) AS depth FROM walks GROUP BY title),
 before AS (
   SELECT d.title, min(s.title) AS via
   FROM depths d JOIN entries e ON e.dst = d.title JOIN depths s ON s.title = e.src AND s.depth + 1 = d.depth
