@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.llm.exact_duplicates import find_exact_duplicates
-from linkrank.llm.near_duplicates import families, near_duplicate_groups
+from linkrank.llm.near_duplicates import families, near_duplicate_groups, rare_shingles, split_families
 from linkrank.llm.repeated_passages import remove_repeated_passages
 from linkrank.llm.repeated_strings import MOST_STRETCHES, STRETCH, remove_repeated_strings, split_anchors
 from tests.llm.rows import odd_texts, prose, table
@@ -65,6 +65,29 @@ def test_like_nodes_meet_behind_an_unlike_first_one(spark, scratch):
     assert {tuple(r) for r in families(nodes, f"{scratch}/run").collect()} == {(1, 1), (2, 1)}
 
 
+def texts_just_below_the_limit():
+    """130 texts that share 85 % of their words, so 74 % of their shingles; each tenth has a near copy."""
+    core = prose(340, 8, 10**6)
+    own = [f"{core} {prose(60, 100 + i, 10**6)}" for i in range(130)]
+    return own + [f"{t} end{i}" for i, t in enumerate(own) if i % 10 == 0]
+
+
+def test_large_family_just_below_the_limit(spark):
+    texts = texts_just_below_the_limit()
+    rows = near_duplicate_groups(table(spark, texts), words=2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i if i < 130 else (i - 130) * 10 for i in range(len(texts))}
+
+
+def test_only_texts_that_share_rare_shingles_stay_in_a_family(spark):
+    texts = texts_just_below_the_limit()
+    rows = [(5, 1, False, i, t) for i, t in enumerate(texts)] + [(5, 1, True, i, texts[i]) for i in range(64)]
+    tiles = spark.createDataFrame(rows, "family long, tile long, right boolean, node long, text string")
+    groups = spark.range(len(texts)).selectExpr("id as node", "id as root")
+    left = split_families(groups, rare_shingles(tiles, 2, 80)).collect()
+    pairs = {(i * 10, 130 + i) for i in range(13)}
+    assert {(r.family, r.node) for r in left} == pairs | {(a, a) for a, _ in pairs}
+
+
 def test_repeated_passages_equal_a_plain_loop(spark):
     texts, length = odd_texts(), 20
     words = [WORD.findall((t or "").encode()) for t in texts]
