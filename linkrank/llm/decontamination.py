@@ -1,7 +1,7 @@
 """Finds benchmark items inside documents by MinHash containment search.
 
-A text's shingles are its runs of five words, lower-cased and without punctuation.  An
-item is contained in a document that has at least 80 % of the item's distinct shingles,
+A text's shingles are its runs of five words, lower-cased and without punctuation; a text
+with fewer words has its whole sequence as its one shingle.  An item is contained in a document that has at least 80 % of the item's distinct shingles,
 wherever they stand.  MinHash signatures of whole documents can't show that: a short
 item changes next to nothing in a long document's minima.  So only the items have
 signatures, and all shingles of a document are looked up in them.
@@ -32,10 +32,10 @@ def word_list(text: str | Column) -> Column:
 
 
 def shingle_list(words: str) -> Column:
-    """Distinct runs of ``WORDS`` words; none for fewer words."""
+    """Distinct runs of ``WORDS`` words; of fewer words, the whole sequence."""
     last = F.size(words) - WORDS + 1
     runs = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.array_join(F.slice(words, i, WORDS), " "))
-    return F.when(last > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+    return F.when(F.size(words) > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
 def item_signatures(items: DataFrame) -> DataFrame:
@@ -51,8 +51,9 @@ def item_signatures(items: DataFrame) -> DataFrame:
 def find_contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_shared, n_shingles, containment, text_key) for every item that a document contains.
 
-    Items with fewer than five words have no shingles and match nothing; null texts
-    likewise.  Items that repeat an id count as one item for each text, and the best
+    Items with fewer than five words are found in documents that consist of the same words,
+    not inside longer ones, where so few words prove nothing.  Texts without words, null
+    among them, match nothing.  Items that repeat an id count as one item for each text, and the best
     match is reported.  Documents that repeat an id, or have none, are judged by their own
     texts, which ``text_key`` (xxhash64) tells apart.
     """
@@ -63,7 +64,7 @@ def find_contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     texts = docs.select("doc_id", "text_key", word_list("text").alias("words"))
-    first = F.when(F.size("words") >= WORDS, F.sequence(F.lit(0), F.size("words") - WORDS))
+    first = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.greatest(F.size("words") - WORDS, F.lit(0))))
     places = texts.select("doc_id", "text_key", "words", F.explode_outer(first).alias("i"))  # outer: no filter that splits texts twice
     run = F.concat_ws(" ", *(F.get("words", F.col("i") + k) for k in range(WORDS)))
     likely = places.select("doc_id", "text_key", F.xxhash64(run).alias("hash")).join(signatures, "hash")
