@@ -102,7 +102,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
     range_bits = int(size // 5 // RANGE_WORDS).bit_length()
-    placed = docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"), F.col("text").cast("binary").alias("text"))
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))  # rows without an id are spread by their texts
+    placed = docs.select("doc_id", chunk.alias("chunk"), F.col("text").cast("binary").alias("text"))
     by_chunk = placed.mapInArrow(_packed, "doc_id long, chunk long, packed binary").groupBy("chunk")
 
     def count(group: pa.Table) -> pa.Table:

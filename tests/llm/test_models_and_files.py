@@ -68,6 +68,13 @@ def test_language_model_equals_counting(spark):
         assert r.log_score == pytest.approx(expected, abs=1e-6 * (1 + len(w)))
 
 
+def test_language_model_scores_rows_without_ids_alike(spark):
+    texts = [prose(40, i, 60) for i in range(12)] + [None]
+    with_ids = Counter(tuple(r)[1:] for r in score_documents(table(spark, texts)).collect())
+    assert Counter(tuple(r)[1:] for r in score_documents(table(spark, texts, [None] * len(texts))).collect()) == with_ids
+    assert score_documents(table(spark, [])).count() == 0
+
+
 def test_languages_are_told_apart(spark):
     # Invented words with typical letter runs.
     parts = {"aa": ["thing", "which", "other"], "bb": ["eaux", "elle", "quoi"], "cc": ["schl", "zung", "keit"]}
@@ -99,11 +106,11 @@ def test_items_inside_long_documents_are_found(spark):
     items = [prose(n, 100 + n) for n in (5, 12, 33, 60)]
     edited = items[3].split()
     edited[30] = "changed"  # 5 of 56 shingles differ
-    texts = [*odd_texts(), prose(20_000, 7) + " " + items[0] + ". " + prose(50, 8), " ".join(edited).upper(), items[2][:100]]
-    benchmark = spark.createDataFrame([*enumerate(items), (9, "too short"), (10, None)], "item_id long, text string")
+    texts = [*odd_texts(), prose(20_000, 7) + " " + items[0] + ". " + prose(50, 8), " ".join(edited).upper(), items[2][:100], "too  short", "far too short"]
+    benchmark = spark.createDataFrame([*enumerate(items), (9, "Too short!"), (10, None), (11, " ?")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.n_shared, r.n_shingles) for r in find_contained_items(table(spark, texts), benchmark).collect()}
     n = len(odd_texts())
-    assert found == {(n, 0): (1, 1), (n + 1, 3): (51, 56)}
+    assert found == {(n, 0): (1, 1), (n + 1, 3): (51, 56), (n + 3, 9): (1, 1)}
     assert find_contained_items(table(spark, []), benchmark).count() == 0
 
 
