@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "pages_without_inlinks": crawl.pages_without_inlinks,
     "wanted_pages": crawl.wanted_pages,
     "crawl_link_repair": crawl.crawl_link_repair,
+    "html_link_graph": crawl.html_link_graph,
     "crawl_graph_summary": crawl.crawl_graph_summary,
     "crawl_line_audit": crawl.crawl_line_audit,
     # crawl ranking
@@ -65,6 +66,7 @@ JOBS: dict[str, Job] = {
     "site_related_pages": site.site_related_pages,
     "site_topic_ranks": site.site_topic_ranks,
     "site_search_index": site.site_search_index,
+    "site_link_history": site.site_link_history,
     "approx_distinct_targets": site.approx_distinct_targets,
     "approx_inlink_quantiles": site.approx_inlink_quantiles,
     "approx_top_targets": site.approx_top_targets,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import profile
 from linkrank.operators.adjacency import count_lines, dedupe_pages, out_degree, parse_adjacency
+from linkrank.operators.pages import html_adjacency
 from linkrank.operators.paths import click_depths
 from linkrank.operators.rank import edge_votes, run_until_stable
 from linkrank.operators.repair import link_corrections, repair_links
@@ -267,3 +268,13 @@ def crawl_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = materialise(repair_links(adjacency, spark.read.parquet(f"{out}/corrections")))
     write_adjacency(repaired, f"{out}/adjacency")
     return repaired
+
+
+def html_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``url, page_id, links`` of the raw HTML ``pages``.
+
+    Also writes them as adjacency part files, which the ranking run can read, in a new run folder.
+    """
+    adjacency = materialise(html_adjacency(read_table(spark, data_dir, "pages")))
+    write_adjacency(adjacency.withColumnRenamed("url", "title"), f"{run_folder(spark, 'html_link_graph')}/adjacency")
+    return adjacency

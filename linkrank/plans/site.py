@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import profile
+from linkrank.operators.history import link_history
 from linkrank.operators.related import most_related, shared_linkers
 from linkrank.operators.report import filter_significant, snapshots, top_rows, with_positions
 from linkrank.operators.search import word_index
@@ -313,3 +314,8 @@ def site_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = word_index(ranked.select("title"), anchors).join(ranked, "title").select("word", "title", "in_title", "anchor_entries", "rank")
     index.orderBy("word", F.col("rank").desc(), "title").write.parquet(out)
     return spark.read.parquet(out)
+
+
+def site_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``title, dst_title, first_page_id, end_page_id, added_at, ended_at``: which fetches of a page hold which links."""
+    return link_history(*_tables(spark, data_dir))
