@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "wanted_pages": crawl.wanted_pages,
     "crawl_link_repair": crawl.crawl_link_repair,
     "html_link_graph": crawl.html_link_graph,
+    "crawl_structure": crawl.crawl_structure,
     "crawl_graph_summary": crawl.crawl_graph_summary,
     "crawl_line_audit": crawl.crawl_line_audit,
     # crawl ranking

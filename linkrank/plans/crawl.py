@@ -18,6 +18,7 @@ from linkrank.operators.paths import click_depths
 from linkrank.operators.rank import edge_votes, run_until_stable
 from linkrank.operators.repair import link_corrections, repair_links
 from linkrank.operators.sketches import quantile_rows
+from linkrank.operators.structure import page_structure
 from linkrank.operators.report import filter_significant, rank_order, top_per_group, top_rows
 from linkrank.params import RankParams
 from linkrank.plans.pipeline import rank_lines
@@ -278,3 +279,9 @@ def html_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     adjacency = materialise(html_adjacency(read_table(spark, data_dir, "pages")))
     write_adjacency(adjacency.withColumnRenamed("url", "title"), f"{run_folder(spark, 'html_link_graph')}/adjacency")
     return adjacency
+
+
+def crawl_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``title, group_title, group_pages, region, trap``: the crawl's core, what leads in and out, and closed groups."""
+    lines = crawl_lines(spark, data_dir)
+    return page_structure(start_run(crawl_pages(lines), lines.count(), PARAMS, pages_have_joins=False).graph)
