@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import sync_pages
 from linkrank.operators.paths import click_depths
-from linkrank.operators.related import most_related, shared_linkers
+from linkrank.operators.related import most_related, related_pages, shared_linkers
 from linkrank.operators.repair import link_corrections, repair_links
 from linkrank.operators.search import word_index
 from linkrank.operators.topics import topic_ranks
@@ -68,6 +68,19 @@ def test_related_pages_equal_all_pairs(spark, tile):
     assert best == sorted(order, key=order.get)[:5]
 
 
+@pytest.mark.parametrize("part_pairs", [300, 1000, 1 << 24])
+def test_related_pages_need_no_table_of_pairs(spark, part_pairs):
+    pick = random.Random(3)
+    links = {s: {int(40 * pick.random() ** 2) for _ in range(pick.randrange(1, 9))} for s in range(90)} | {99: set(range(41))}
+    counts = sorted((sum(p in pages for pages in links.values()), p) for p in range(41))
+    number = {p: i + 1 for i, (_, p) in enumerate(counts)}
+    pairs = spark.createDataFrame([(s, number[p]) for s, pages in links.items() for p in pages], "src long, page long")
+    sizes = spark.createDataFrame([(number[p], n) for n, p in counts], "page long, linkers long")
+    got = related_pages(pairs, sizes, 5, part_pairs)
+    expected = most_related(shared_linkers(pairs), 5).select(got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_topic_ranks_add_up_to_the_ranks_of_all(spark):
     pick = random.Random(2)
     lists = {f"t{i}": [f"t{pick.randrange(45)}" for _ in range(pick.randrange(5))] for i in range(40)} | {"big": [f"t{i}" for i in range(40)]}
