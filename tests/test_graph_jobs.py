@@ -92,6 +92,8 @@ def test_topic_ranks_add_up_to_the_ranks_of_all(spark):
     rows = total.join(whole.states[8], "id").collect()
     assert len(rows) == 41 and all(r.total == pytest.approx(41 * r["rank"], rel=1e-12) for r in rows)
     assert ranks.where("rank <= 0").isEmpty()
+    narrow = {(r.topic, r.id): r["rank"] for r in topic_ranks(whole.graph, hosts, RankParams(), width=1).collect()}
+    assert {(r.topic, r.id): r["rank"] for r in ranks.collect()} == pytest.approx(narrow, rel=1e-12)
 
 
 def test_word_index_counts_each_anchor_once(spark):
