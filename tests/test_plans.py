@@ -24,6 +24,31 @@ def test_rank_step_shuffles_only_the_vote_sums(spark):
         assert name not in plan
 
 
+def test_states_stay_dealt_like_the_graph(spark):
+    lines = crawl.crawl_lines(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run = start_run(crawl_pages(lines), lines.count(), partitions=5).extend(2)
+        assert {state.rdd.getNumPartitions() for state in run.states.values()} == {5}
+        # So saving a state never moves the link lists.
+        assert "Exchange" not in _plan(run.with_links(2))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "13"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_site_adjacency_shuffles_links_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(site.site_adjacency(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One for the links, one for the titles and one for the latest fetches.
+    assert plan.count("Exchange") == 3
+
+
 def test_jobs_have_no_python_or_cartesian_nodes(spark):
     folder = data_dir("sf0.001")
     for job in (crawl.red_links, crawl.crawl_graph_summary, crawl.crawl_line_audit, site.site_in_degree,

@@ -149,3 +149,12 @@ def test_bad_line_fails_before_any_output(spark, scratch):
     with pytest.raises(Exception, match="line without a tab: B no tab"):
         rank_lines(lines_frame(spark, ["A\tB", "B no tab"]), f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_compressed_states_read_back_alike(spark, scratch):
+    state = spark.createDataFrame([("a", 0.1, ["b", "", "ü"] * 500), ("b", 1 / 3, [])], "title string, rank double, links array<string>")
+    for compress in (False, True):
+        write_rank_state(state, f"{scratch}/{compress}", compress)
+        assert sorted(map(tuple, read_rank_state_text(spark, f"{scratch}/{compress}").collect())) == sorted(map(tuple, state.collect()))
+    sizes = [sum(os.path.getsize(f"{scratch}/{c}/{f}") for f in os.listdir(f"{scratch}/{c}") if f.startswith("part-")) for c in (False, True)]
+    assert sizes[1] < sizes[0] / 2
