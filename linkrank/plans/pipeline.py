@@ -50,6 +50,7 @@ def rank_lines(
     output: str,
     params: RankParams = RankParams(),
     save_states: bool = True,
+    compress: bool = False,
 ) -> JobResult:
     """Rank crawl lines (``line_id, file_name, line_no, line``) into ``output``.
 
@@ -66,7 +67,7 @@ def rank_lines(
 
     def save(k: int, _state: DataFrame) -> None:
         if save_states:
-            write_rank_state(run.with_links(k), f"{output}/states/iter{k}")
+            write_rank_state(run.with_links(k), f"{output}/states/iter{k}", compress)
 
     save(0, run.states[0])
     run.extend(params.iterations, on_state=save)
@@ -118,7 +119,7 @@ def rank_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard run over ``crawl_lines``: ``iteration, title, rank`` above
     5/N after iterations 1 and 8, with every output written to a new run folder."""
     lines = read_table(spark, data_dir, "crawl_lines")
-    return rank_lines(lines, run_folder(spark, "rank_run")).reports
+    return rank_lines(lines, run_folder(spark, "rank_run"), compress=True).reports
 
 
 def ranked_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
