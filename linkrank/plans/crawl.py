@@ -96,7 +96,7 @@ def iteration_states(spark: SparkSession, data_dir: str) -> DataFrame:
     Every state is also saved as text lines in a new run folder, so a
     stopped run can restart from any of them.
     """
-    run = rank_lines(crawl_lines(spark, data_dir), run_folder(spark, "iteration_states")).run
+    run = rank_lines(crawl_lines(spark, data_dir), run_folder(spark, "iteration_states"), compress=True).run
     parts = [run.ranked(k).select(F.lit(k).alias("iteration"), "title", "rank") for k in sorted(run.states)]
     out = parts[0]
     for part in parts[1:]:
