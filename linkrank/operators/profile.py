@@ -46,7 +46,7 @@ def wanted_titles(entries: DataFrame, pages: DataFrame) -> DataFrame:
     per_target = per_pair.groupBy("dst").agg(
         F.sum("n").cast("bigint").alias("entries"), F.count(F.lit(1)).alias("sources")
     )
-    return per_target.join(pages, "dst", "left_anti")
+    return per_target.join(pages.hint("shuffle_hash"), "dst", "left_anti")
 
 
 def wanted_pages(adjacency: DataFrame) -> DataFrame:

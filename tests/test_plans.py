@@ -1,8 +1,13 @@
 """Physical plans: one exchange per rank step, no Python or cartesian nodes, pruned scans."""
 
+import pytest
+
+from linkrank.operators import structure
 from linkrank.operators.rank import rank_step
 from linkrank.plans import crawl, site
 from linkrank.plans.runs import crawl_pages, start_run
+from linkrank.streaming import ranks
+from linkrank.streaming.deltas import adjacency_table
 from tests.conftest import data_dir
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -76,3 +81,38 @@ def test_graph_partitions_follow_the_page_count(spark):
         assert partitions(spark, pages=10**10) == 12
     finally:
         spark.conf.unset(GRAPH_PARTITIONS_KEY)
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def _rows(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()))
+
+
+def _noted_plans(monkeypatch, module) -> list[str]:
+    """Collects the plan of everything that ``module`` materialises."""
+    plans, cut = [], module.cut_lineage
+
+    def noted(df, parts=None):
+        plans.append(_plan(df))
+        return cut(df, parts)
+
+    monkeypatch.setattr(module, "cut_lineage", noted)
+    return plans
+
+
+def test_wanted_pages_shuffle_links_by_page_only(spark, large_tables):
+    plan = _plan(site.site_wanted_pages(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(link_id" not in plan
+    # Links by source page, sums by target, latest fetches by title (twice) and by page.
+    assert plan.count("Exchange hashpartitioning") == 5
