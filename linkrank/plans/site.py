@@ -85,8 +85,9 @@ def site_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = winning_pages(pages).join(pages.select("page_id", "host", "http_status"), "page_id")
     sources = latest.select(F.col("page_id").alias("src_id"), F.col("host").alias("src_host"))
     broken = latest.where("http_status >= 400").select(F.col("title").alias("dst"), "http_status")
+    # Most links lead to sound pages, so these fall away before anything is kept in memory or sorted.
     # Counted per source first and joined to the targets last, so that a hot target can be split.
-    counted = site_entries(pages, links).groupBy("src_id", "src", "dst").agg(F.count("*").alias("entries"))
+    counted = site_entries(pages, links, targets=broken).groupBy("src_id", "src", "dst").agg(F.count("*").alias("entries"))
     return counted.join(sources, "src_id").join(broken, "dst").select(
         F.col("src").alias("src_title"), "src_host", F.col("dst").alias("dst_title"), "http_status", "entries"
     )

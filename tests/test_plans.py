@@ -116,3 +116,8 @@ def test_wanted_pages_shuffle_links_by_page_only(spark, large_tables):
     assert "hashpartitioning(link_id" not in plan
     # Links by source page, sums by target, latest fetches by title (twice) and by page.
     assert plan.count("Exchange hashpartitioning") == 5
+
+
+def test_links_to_sound_pages_are_dropped_first(spark, large_tables):
+    plan = _plan(site.site_broken_links(spark, data_dir("sf0.001")))
+    assert "ShuffledHashJoin [dst_title" in plan and "LeftSemi" in plan
