@@ -269,10 +269,10 @@ def site_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = site_entries(pages, links).select("src_id", "dst")
     src_hosts = hosts.select(F.col("page_id").alias("src_id"), F.col("host").alias("src_host"))
     dst_hosts = hosts.select(F.col("title").alias("dst"), F.col("page_id").alias("dst_id"), F.col("host").alias("dst_host"))
-    flows = entries.join(src_hosts, "src_id").join(dst_hosts, "dst")
-    # Pre-aggregate per page pair so a hub pair of hosts sends few rows.
-    pairs = flows.groupBy("src_host", "dst_host", "src_id", "dst_id").agg(F.count(F.lit(1)).alias("c"))
-    return pairs.groupBy("src_host", "dst_host").agg(
+    # Counted per page and target where the links lie, so a hub pair of hosts sends few rows.
+    pairs = entries.groupBy("src_id", "dst").agg(F.count(F.lit(1)).alias("c"))
+    flows = pairs.join(src_hosts.hint("shuffle_hash"), "src_id").join(dst_hosts.hint("shuffle_hash"), "dst")
+    return flows.groupBy("src_host", "dst_host").agg(
         F.sum("c").cast("bigint").alias("entries"),
         F.count_distinct("src_id").alias("src_pages"),
         F.count_distinct("dst_id").alias("dst_pages"),

@@ -121,3 +121,9 @@ def test_wanted_pages_shuffle_links_by_page_only(spark, large_tables):
 def test_links_to_sound_pages_are_dropped_first(spark, large_tables):
     plan = _plan(site.site_broken_links(spark, data_dir("sf0.001")))
     assert "ShuffledHashJoin [dst_title" in plan and "LeftSemi" in plan
+
+
+def test_host_links_are_not_sorted(spark, large_tables):
+    plan = _plan(site.site_host_links(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(link_id" not in plan
+    assert "Sort [src_id" not in plan and "Sort [dst" not in plan
