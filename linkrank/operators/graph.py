@@ -8,18 +8,18 @@ prepared once and persisted in the form each step needs:
   counting repeats, self-links and links to non-pages), entries to
   non-pages, and the number of distinct resolved targets; partitioned
   like ``names``.
-* ``edges``    - ``src, dst, mult, deg``: one row per distinct resolved
-  (source, target) pair with its multiplicity, hash-partitioned by
+* ``lists``    - ``src, deg, targets, mults``: the distinct resolved targets of each
+  source with their multiplicities, one row per source, hash-partitioned by
   ``src`` with the same partition count.  Entries to non-pages are
   dropped here, once, since their votes are always lost.
+* ``edges``    - ``src, dst, mult, deg``: the same, one row per (source, target) pair.
 
 Titles are resolved to 64-bit ids once, so each step shuffles only
 ``(long, double)`` pairs.  Sources with more distinct targets than an
 average partition holds are "heavy": their edges are spread evenly over all
 partitions instead of sitting in one, and their ranks (fewer rows than there
 are partitions, so a proven bound) are broadcast to those edges in each step.
-Their out-degrees come from the same small table, so these edges are never
-gathered by source.  A graph without heavy sources runs the same plan over
+A graph without heavy sources runs the same plan over
 empty tables.
 """
 
@@ -43,11 +43,22 @@ class LinkGraph:
     n: int
     names: DataFrame
     vertices: DataFrame
-    edges: DataFrame
+    lists: DataFrame
     heavy_edges: DataFrame
     heavy_ids: DataFrame
     partitions: int
 
+    @property
+    def edges(self) -> DataFrame:
+        return each_target(self.lists).select("src", "dst", "mult", "deg")
+
+
+def each_target(lists: DataFrame) -> DataFrame:
+    """One row per target of each list, with ``dst`` and ``mult`` in place of the lists."""
+    rest = [c for c in lists.columns if c not in ("targets", "mults")]
+    rows = lists.select(*rest, "mults", F.posexplode("targets").alias("at", "dst"))
+    return rows.select(*rest, "dst", F.get("mults", F.col("at")).alias("mult"))
+
 
 def entries_from_adjacency(adjacency: DataFrame) -> DataFrame:
     """``src, dst`` link entries of an ``id, links`` adjacency, one per entry."""
@@ -79,50 +90,45 @@ def build_graph(
     # exploded from a page table partitioned by id need no exchange here.
     pairs = entries.groupBy("src", F.col("dst").alias("dst_title")).agg(F.count(F.lit(1)).alias("mult"))
     lookup = names.select(F.col("title").alias("dst_title"), F.col("id").alias("dst"))
-    resolved = pairs.join(lookup, "dst_title", "left").select("src", "dst", "mult")
+    resolved = pairs.join(lookup.hint("shuffle_hash"), "dst_title", "left").select("src", "dst", "mult")
     # Materialise with adaptive execution on, so a hub target that holds a
     # large share of all entries is split by the skew-join handling; the
-    # lineage cuts below only repartition and aggregate this result.
+    # lineage cut below only repartitions and aggregates this result.
     resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
     resolved.count()
 
-    per_src = resolved.groupBy("src").agg(
-        F.sum("mult").alias("deg"),
-        F.sum(F.when(F.col("dst").isNull(), F.col("mult")).otherwise(F.lit(0))).alias("red"),
-        F.count("dst").alias("rows"),
-    )
-    zero = F.lit(0).cast("bigint")
-    # The edges are counted while the vertices are written, so finding the
+    # The edges are counted while the lists are written, so finding the
     # average partition costs no extra job.
     sizes = Observation(f"edge-rows-{uuid.uuid4().hex[:8]}")
-    vertices = cut_lineage(
-        names.select("id")
-        .join(per_src, F.col("id") == F.col("src"), "left")
-        .select(
-            "id",
-            F.coalesce("deg", zero).alias("deg"),
-            F.coalesce("red", zero).alias("red"),
-            F.coalesce("rows", zero).alias("rows"),
+    found = F.col("dst").isNotNull()
+    lists = cut_lineage(
+        resolved.repartition(p, "src")
+        .groupBy("src")
+        .agg(
+            F.sum("mult").alias("deg"),
+            F.sum(F.when(found, F.lit(0)).otherwise(F.col("mult"))).alias("red"),
+            F.count("dst").alias("rows"),
+            F.collect_list("dst").alias("targets"),
+            F.collect_list(F.when(found, F.col("mult"))).alias("mults"),
         )
         .observe(sizes, F.sum("rows").alias("total")),
         p,
     )
-
-    resolved_edges = resolved.where(F.col("dst").isNotNull())
-    degrees = vertices.where(F.col("deg") > 0).select(F.col("id").alias("src"), "deg", "rows")
-
-    average = math.ceil((sizes.get.get("total") or 0) / p)
-    heavy_ids = cut_lineage(vertices.where(F.col("rows") > F.lit(average)).select("id", "deg").coalesce(1))
-    heavy = F.broadcast(heavy_ids.withColumnRenamed("id", "src"))
-    heavy_edges = cut_lineage(
-        resolved_edges.join(heavy, "src").select("src", "dst", "mult", "deg").repartition(p, "src", "dst")
-    )
-    edges = cut_lineage(
-        resolved_edges.join(heavy, "src", "left_anti")
-        .repartition(p, "src")
-        .join(degrees, "src")
-        .select("src", "dst", "mult", "deg"),
+    resolved.unpersist()
+    zero = F.lit(0).cast("bigint")
+    per_src = lists.select("src", "deg", "red", "rows")
+    vertices = cut_lineage(
+        names.select("id")
+        .join(per_src.hint("shuffle_hash"), F.col("id") == F.col("src"), "left")
+        .select("id", *[F.coalesce(c, zero).alias(c) for c in ("deg", "red", "rows")]),
         p,
     )
-    resolved.unpersist()
-    return LinkGraph(n, names, vertices, edges, heavy_edges, heavy_ids, p)
+
+    average = math.ceil((sizes.get.get("total") or 0) / p)
+    heavy = F.col("rows") > F.lit(average)
+    columns = ["src", "deg", "targets", "mults"]
+    heavy_ids = cut_lineage(vertices.where(heavy).select("id", "deg").coalesce(1))
+    heavy_edges = each_target(lists.where(heavy).select(*columns)).select("src", "dst", "mult", "deg")
+    heavy_edges = cut_lineage(heavy_edges.repartition(p, "src", "dst"))
+    lists = lists.where(~heavy & (F.col("rows") > 0)).select(*columns)
+    return LinkGraph(n, names, vertices, lists, heavy_edges, heavy_ids, p)

@@ -3,7 +3,7 @@
 A rank state is ``id, rank`` with one row per page, hash-partitioned by
 ``id``.  One step:
 
-1. joins the state to the edges on the source id (both sides share their
+1. joins the state to the link lists on the source id (both sides share their
    partitioning, so no exchange);
 2. weighs each edge ``rank * mult / deg`` and sums the votes per target,
    with a map-side partial sum, so a hub that receives a large share of
@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph
+from linkrank.operators.graph import LinkGraph, each_target
 from linkrank.params import RankParams
 from linkrank.session import cut_lineage, run_folder
 
@@ -38,7 +38,7 @@ def edge_votes(graph: LinkGraph, state: DataFrame) -> DataFrame:
     """``src, dst, vote``: the rank each resolved edge carries in the next step."""
     vote = (F.col("rank") * F.col("mult") / F.col("deg")).alias("vote")
     ranks = state.select(F.col("id").alias("src"), "rank")
-    votes = ranks.hint("shuffle_hash").join(graph.edges, "src").select("src", "dst", vote)
+    votes = each_target(ranks.hint("shuffle_hash").join(graph.lists, "src")).select("src", "dst", vote)
     heavy_ranks = ranks.join(F.broadcast(graph.heavy_ids.select(F.col("id").alias("src"))), "src")
     return votes.unionByName(graph.heavy_edges.join(F.broadcast(heavy_ranks), "src").select("src", "dst", vote))
 
@@ -59,7 +59,7 @@ def rank_step(graph: LinkGraph, state: DataFrame, params: RankParams = RankParam
     """The state after one more step (lazy; see :func:`run_steps`)."""
     sums = vote_sums(graph, state)
     return (
-        graph.vertices.select("id")
+        state.select("id")
         .join(sums.hint("shuffle_hash"), F.col("id") == F.col("dst"), "left")
         .select("id", damped_update("votes", graph.n, params).alias("rank"))
     )

@@ -127,3 +127,10 @@ def test_host_links_are_not_sorted(spark, large_tables):
     plan = _plan(site.site_host_links(spark, data_dir("sf0.001")))
     assert "hashpartitioning(link_id" not in plan
     assert "Sort [src_id" not in plan and "Sort [dst" not in plan
+
+
+def test_graph_has_one_row_for_each_source(spark):
+    lists = [(1, "a", ["b", "b", "c", "x"]), (2, "b", ["a", "c"]), (3, "c", ["a", "b"]), (4, "d", [])]
+    graph = start_run(spark.createDataFrame(lists, "id long, title string, links array<string>"), 4, partitions=1).graph
+    assert graph.lists.count() == 3
+    assert _rows(graph.edges) == [(1, 2, 2, 4), (1, 3, 1, 4), (2, 1, 1, 2), (2, 3, 1, 2), (3, 1, 1, 2), (3, 2, 1, 2)]
