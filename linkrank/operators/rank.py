@@ -119,10 +119,10 @@ def run_until_stable(
     folder = folder or run_folder(spark, "until-stable")
     steps = 0
     while steps < max_steps:
-        new = rank_step(graph, state, params)
-        prev = state.select("id", F.col("rank").alias("prev"))
-        moved = new.join(prev.hint("shuffle_hash"), "id").select(
-            "id", "rank", F.abs(F.col("rank") - F.col("prev")).alias("delta")
+        sums = vote_sums(graph, state).hint("shuffle_hash")
+        new = damped_update("votes", graph.n, params)
+        moved = state.join(sums, F.col("id") == F.col("dst"), "left").select(
+            "id", new.alias("rank"), F.abs(new - F.col("rank")).alias("delta")
         )
         checked = cut_lineage(moved, graph.partitions)
         steps += 1
