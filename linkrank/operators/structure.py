@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import LinkGraph
-from linkrank.session import materialise
+from linkrank.session import cut_lineage, materialise
 
 
-def _counted(df: DataFrame, what: str = "true") -> tuple[DataFrame, int]:
-    """``df`` materialised, and how many of its rows meet the condition ``what``."""
+def _counted(df: DataFrame, parts: int, what: str = "true") -> tuple[DataFrame, int]:
+    """``df`` materialised as it is partitioned, and how many of its rows meet the condition ``what``."""
     size = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    df = materialise(df.observe(size, F.count_if(F.expr(what)).alias("rows")))
+    df = cut_lineage(df.observe(size, F.count_if(F.expr(what)).alias("rows")), parts)
     return df, size.get["rows"]
 
 
@@ -25,30 +25,38 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
-def _spread(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, label`` of all pages that paths from the labelled ones reach, each with the smallest label that does."""
-    labels, fresh = _counted(labels.withColumn("fresh", F.lit(True)))
+def _spread(labels: DataFrame, edges: DataFrame, parts: int) -> DataFrame:
+    """``id, label`` of all pages that paths from the labelled ones reach, each with the smallest label that does.
+
+    ``labels`` lists every page of ``edges``, with a null label where it has none yet.  Edges and
+    labels are partitioned by page once, so a round shuffles one offer for each page and task at most.
+    """
+    edges = cut_lineage(edges.repartition(parts, "src"))
+    labels, fresh = _counted(labels.withColumn("fresh", F.col("label").isNotNull()).repartition(parts, "id"), parts, "fresh")
     while fresh:
         news = labels.where("fresh").select(F.col("id").alias("src"), "label")
-        offers = edges.join(news, "src").groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
-        better = F.coalesce(F.col("offer") < F.col("label"), F.col("label").isNull())
-        labels, fresh = _counted(labels.join(offers, "id", "full").select("id", F.least("label", "offer").alias("label"), better.alias("fresh")), "fresh")
-    return labels.drop("fresh")
+        offers = edges.join(news.hint("shuffle_hash"), "src").groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
+        better = F.col("offer").isNotNull() & (F.col("label").isNull() | (F.col("offer") < F.col("label")))
+        labels = labels.join(offers.hint("shuffle_hash"), "id", "left").select("id", F.least("label", "offer").alias("label"), better.alias("fresh"))
+        labels, fresh = _counted(labels, parts, "fresh")
+    return labels.where("label is not null").drop("fresh")
 
 
-def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Edges left, and their number, once pages that nothing leads to or that lead nowhere are taken away in turn."""
-    edges, left = _counted(edges)
-    while left:
-        entered, leaving = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
-        before = left
-        edges, left = _counted(edges.join(entered, "src", "left_semi").join(leaving, "dst", "left_semi"))
-        if left == before:
-            break
+def _trim(edges: DataFrame, parts: int) -> tuple[DataFrame, int]:
+    """Edges left, and their number, once pages that lead nowhere or that nothing leads to are taken away in turn.
+
+    Taking away a page that nothing leads to leaves all others their links, so each kind is done once.
+    """
+    for _ in ("lead nowhere", "nothing leads to"):
+        edges, left = _counted(_reversed(edges).repartition(parts, "src"), parts)
+        before = None
+        while left and left != before:
+            entered, before = edges.select(F.col("dst").alias("src")).distinct(), left
+            edges, left = _counted(edges.join(entered.hint("shuffle_hash"), "src", "left_semi"), parts)
     return edges, left
 
 
-def strong_groups(edges: DataFrame) -> DataFrame:
+def strong_groups(edges: DataFrame, parts: int) -> DataFrame:
     """``id, root`` of pages on cycles: two have the same root if paths lead from each to the other.
 
     Every page takes the smallest id that reaches it; those that lead back to the page of that id
@@ -56,16 +64,16 @@ def strong_groups(edges: DataFrame) -> DataFrame:
     and the rest is searched again.  Some pages on no cycle are listed too, as their own root.
     """
     found = edges.select(F.col("src").alias("id"), F.col("dst").alias("root")).limit(0)
-    edges, left = _trim(edges)
+    edges, left = _trim(edges, parts)
     while left:
         own = edges.select(F.col("src").alias("id")).distinct()
-        colours = _spread(own.select("id", F.col("id").alias("label")), edges)
+        colours = _spread(own.select("id", F.col("id").alias("label")), edges, parts)
         inner = edges.join(colours.toDF("src", "label"), "src").join(colours.toDF("dst", "label"), ["dst", "label"])
         inner = materialise(inner.select("src", "dst"))
-        group = _spread(colours.where("id = label"), _reversed(inner))
+        group = _spread(colours.select("id", F.when(F.col("id") == F.col("label"), F.col("label")).alias("label")), _reversed(inner), parts)
         found = found.unionByName(group.toDF("id", "root"))
         rest = inner.join(group.select(F.col("id").alias("src")), "src", "left_anti").join(group.select(F.col("id").alias("dst")), "dst", "left_anti")
-        edges, left = _trim(rest)
+        edges, left = _trim(rest, parts)
     return found
 
 
@@ -78,7 +86,7 @@ def page_structure(graph: LinkGraph) -> DataFrame:
     """
     edges = graph.edges.select("src", "dst").unionByName(graph.heavy_edges.select("src", "dst"))
     edges = materialise(edges.where("src <> dst"))
-    pages = graph.names.join(strong_groups(edges), "id", "left").select("id", "title", F.coalesce("root", "id").alias("root"))
+    pages = graph.names.join(strong_groups(edges, graph.partitions), "id", "left").select("id", "title", F.coalesce("root", "id").alias("root"))
     pages = materialise(pages.join(graph.vertices.select("id", "deg", "red"), "id"))
 
     root = pages.select("id", "root")
@@ -90,8 +98,9 @@ def page_structure(graph: LinkGraph) -> DataFrame:
     groups = materialise(groups.join(left, "root", "left"))
     core = groups.orderBy(F.desc("group_pages"), "group_title").limit(1).select("root", F.lit(True).alias("core"))
 
-    start = materialise(pages.join(F.broadcast(core), "root").select("id", F.lit(0).cast("long").alias("label")))
-    marks = {"core": start, "in": _spread(start, _reversed(edges)), "out": _spread(start, edges)}
+    start = materialise(pages.join(F.broadcast(core), "root", "left").select("id", F.when(F.col("core"), F.lit(0).cast("long")).alias("label")))
+    inward, outward = (_spread(start, links, graph.partitions) for links in (_reversed(edges), edges))
+    marks = {"core": start.where("label is not null"), "in": inward, "out": outward}
     for name, members in marks.items():
         pages = pages.join(members.select("id", F.lit(name).alias(f"is_{name}")), "id", "left")
     trap = (F.col("links") > 0) & (F.col("lost") == 0) & F.col("left").isNull()

@@ -134,3 +134,12 @@ def test_graph_has_one_row_for_each_source(spark):
     graph = start_run(spark.createDataFrame(lists, "id long, title string, links array<string>"), 4, partitions=1).graph
     assert graph.lists.count() == 3
     assert _rows(graph.edges) == [(1, 2, 2, 4), (1, 3, 1, 4), (2, 1, 1, 2), (2, 3, 1, 2), (3, 1, 1, 2), (3, 2, 1, 2)]
+
+
+def test_reachable_pages_are_found_without_shuffling_edges(spark, large_tables, monkeypatch):
+    plans = _noted_plans(monkeypatch, structure)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(5)], "src long, dst long")
+    labels = spark.createDataFrame([(i, None if i else 7) for i in range(6)], "id long, label long")
+    reached = structure._spread(labels, edges, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert _rows(reached) == [(i, 7) for i in range(6)]
+    assert len(plans) == 8 and all(plan.count("Exchange") == 1 for plan in plans)
