@@ -129,6 +129,12 @@ def test_host_links_are_not_sorted(spark, large_tables):
     assert "Sort [src_id" not in plan and "Sort [dst" not in plan
 
 
+def test_ranks_join_the_index_before_it_is_made(spark):
+    pages = spark.createDataFrame([("Blue Door", 0.5)], "title string, rank double")
+    anchors = spark.createDataFrame([("Blue Door", "door")], "title string, anchor string")
+    assert _rows(site.word_index(pages, anchors)) == [("blue", "Blue Door", True, 0, 0.5), ("door", "Blue Door", True, 1, 0.5)]
+
+
 def test_graph_has_one_row_for_each_source(spark):
     lists = [(1, "a", ["b", "b", "c", "x"]), (2, "b", ["a", "c"]), (3, "c", ["a", "b"]), (4, "d", [])]
     graph = start_run(spark.createDataFrame(lists, "id long, title string, links array<string>"), 4, partitions=1).graph
