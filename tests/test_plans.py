@@ -149,3 +149,13 @@ def test_reachable_pages_are_found_without_shuffling_edges(spark, large_tables,
     reached = structure._spread(labels, edges, int(spark.conf.get("spark.sql.shuffle.partitions")))
     assert _rows(reached) == [(i, 7) for i in range(6)]
     assert len(plans) == 8 and all(plan.count("Exchange") == 1 for plan in plans)
+
+
+def test_changes_of_rank_spread_without_shuffling_link_lists(spark, large_tables, monkeypatch, scratch):
+    plans = _noted_plans(monkeypatch, ranks)
+    table = adjacency_table(scratch, buckets=1)
+    pages = table.with_bucket(spark.createDataFrame([("a", ["b"]), ("b", ["a", "c"])], "title string, links array<string>"))
+    rounds = ranks.spread(spark.createDataFrame([("a", 1.0)], "title string, rank double"), pages, table)
+    votes = {r.title: r.votes for r in ranks.sum_votes(rounds[0].unionByName(rounds[1])).collect()}
+    assert votes == pytest.approx({"b": 1.0, "a": 0.425, "c": 0.425})
+    assert len(rounds) == len(plans) - 1 and all(plan.count("Exchange") <= 1 for plan in plans[2:])
