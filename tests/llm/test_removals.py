@@ -4,11 +4,12 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank.llm.exact_duplicates import find_exact_duplicates
-from linkrank.llm.near_duplicates import families, near_duplicate_groups, rare_shingles, split_families
+from linkrank.llm.near_duplicates import families, joining_links, near_duplicate_groups, rare_shingles, split_families
 from linkrank.llm.repeated_passages import remove_repeated_passages
 from linkrank.llm.repeated_strings import MOST_STRETCHES, STRETCH, remove_repeated_strings, split_anchors
 from tests.llm.rows import odd_texts, prose, table
@@ -158,3 +159,18 @@ def test_empty_tables(spark):
     empty = table(spark, [])
     for result in (near_duplicate_groups(empty), remove_repeated_passages(empty), remove_repeated_strings(empty)):
         assert result.count() == 0
+
+
+def test_joining_links_connect_the_same_nodes_with_fewer_links():
+    def groups(cells):
+        of = {}
+        for row, column in cells:
+            both = of.get(("row", row), {("row", row)}) | of.get(("column", column), {("column", column)})
+            of |= dict.fromkeys(both, both)
+        return {frozenset(group) for group in of.values()}
+
+    linked = np.random.default_rng(3).random((40, 30)) < 0.03
+    linked[:12, :9] = True
+    links = [*zip(*(at.tolist() for at in joining_links(linked)))]
+    assert all(linked[link] for link in links) and len(links) < sum(linked.shape) < linked.sum()
+    assert groups(links) == groups(zip(*(at.tolist() for at in np.nonzero(linked))))
