@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.llm import components
 from linkrank.llm.exact_duplicates import find_exact_duplicates
 from linkrank.llm.near_duplicates import families, joining_links, near_duplicate_groups, rare_shingles, split_families
 from linkrank.llm.repeated_passages import remove_repeated_passages
@@ -174,3 +175,22 @@ def test_joining_links_connect_the_same_nodes_with_fewer_links():
     links = [*zip(*(at.tolist() for at in joining_links(linked)))]
     assert all(linked[link] for link in links) and len(links) < sum(linked.shape) < linked.sum()
     assert groups(links) == groups(zip(*(at.tolist() for at in np.nonzero(linked))))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_components_of_few_links_lie_in_few_partitions(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(components, "BROADCAST_ROWS", broadcast_rows)
+    rng = np.random.default_rng(3)
+    chain = [(i, i + 1) for i in range(40)]
+    star = [(50, i) for i in range(51, 90)]
+    links = [*chain, *star, *(rng.integers(100, 200, (60, 2)).tolist())]
+    root = {node: node for link in links for node in link}
+    for _ in root:  # the smallest node spreads along all links
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "97")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = components.connected_components(session.createDataFrame(links, "a long, b long"))
+    assert {tuple(row) for row in found.collect()} == {(n, r) for n, r in root.items() if n != r}
+    assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
