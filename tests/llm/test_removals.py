@@ -177,9 +177,8 @@ def test_joining_links_connect_the_same_nodes_with_fewer_links():
     assert groups(links) == groups(zip(*(at.tolist() for at in np.nonzero(linked))))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_components_of_few_links_lie_in_few_partitions(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(components, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_below", ["-1", "10MB"])
+def test_components_of_few_links_lie_in_few_partitions(spark, broadcast_below):
     rng = np.random.default_rng(3)
     chain = [(i, i + 1) for i in range(40)]
     star = [(50, i) for i in range(51, 90)]
@@ -190,6 +189,7 @@ def test_components_of_few_links_lie_in_few_partitions(spark, monkeypatch, broad
             root[a] = root[b] = min(root[a], root[b])
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "97")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_below)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     found = components.connected_components(session.createDataFrame(links, "a long, b long"))
     assert {tuple(row) for row in found.collect()} == {(n, r) for n, r in root.items() if n != r}
