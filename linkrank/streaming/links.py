@@ -2,10 +2,12 @@
 
 Re-delivered rows are identical copies with the same ``link_id``.  The
 stream drops repeats with Spark's streaming dedupe (its state holds the
-ids seen so far), counts distinct sources with a second dedupe on the
-(target, source) pair, and keeps the totals in a streaming aggregation.
-Each micro-batch emits the new totals of the keys it changed, and they
-replace the old ones in a keyed table.  Late rows count in their own hour; no
+ids seen so far).  In-link totals drop known (target, source) pairs in the same
+way and are kept in a streaming aggregation: each micro-batch emits the new
+totals of the keys it changed, and they replace the old ones in a keyed table.
+Hours, targets and sources have nearly as many combinations as there are links, so
+they lie in a keyed table instead, from which the hourly counts of the buckets that
+a micro-batch changed are made anew.  Late rows count in their own hour; no
 watermark drops them, so results do not depend on batch sizes, arrival
 order or restarts.
 """
@@ -18,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.session import stateful_session
+from linkrank.sources.paths import path_exists, remove_made
 from linkrank.sources.tables import stream_table
 from linkrank.streaming.tables import BUCKET, KeyedTable
 
 TOTALS_SCHEMA = "dst_title string, entries bigint, sources bigint, first_seen timestamp, last_seen timestamp"
+HOURLY_KEYS = ["window_start", "dst_title"]
+SOURCES_SCHEMA = "window_start timestamp, dst_title string, src_page_id bigint, entries bigint"
 HOURLY_SCHEMA = "window_start timestamp, dst_title string, entries bigint, sources bigint"
 # Buckets of a table of counts.
 BUCKETS = 64
@@ -39,8 +44,12 @@ def totals_table(folder: str, buckets: int = BUCKETS) -> KeyedTable:
 
 
 def hourly_table(folder: str, buckets: int = BUCKETS) -> KeyedTable:
-    keys = ["window_start", "dst_title"]
-    return KeyedTable(f"{folder}/totals", keys, HOURLY_SCHEMA, buckets, _newest(keys, HOURLY_SCHEMA))
+    return KeyedTable(f"{folder}/totals", HOURLY_KEYS, HOURLY_SCHEMA, buckets, _newest(HOURLY_KEYS, HOURLY_SCHEMA))
+
+
+def hourly_sources_table(folder: str, buckets: int = BUCKETS) -> KeyedTable:
+    """The entries of each source by hour and target, in the same buckets as the counts made from them."""
+    return KeyedTable(f"{folder}/sources", HOURLY_KEYS, SOURCES_SCHEMA, buckets, add_entries)
 
 
 def _counted(links: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,28 +73,74 @@ def inlink_totals(links: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(links: DataFrame) -> DataFrame:
-    """``window_start, dst_title, entries, sources`` per hour of recording.
+def hourly_entries(links: DataFrame) -> DataFrame:
+    """``window_start, dst_title, src_page_id, entries``: 0 for each row, and 1 for each new link (stream or batch).
 
     A row counts in its own hour however late it arrives, so the state keeps every seen id.
     """
-    hourly = links.withColumn("window_start", F.date_trunc("hour", "seen_at"))
-    return _counted(hourly, ["window_start", "dst_title"]).groupBy("window_start", "dst_title").agg(
-        F.sum("e").cast("bigint").alias("entries"), F.sum("s").cast("bigint").alias("sources")
-    )
+    keys = [F.date_trunc("hour", "seen_at").alias("window_start"), "dst_title", F.col("src_page_id").cast("bigint").alias("src_page_id")]
+    new = links.dropDuplicates(["link_id"]).select(*keys, F.lit(1).cast("bigint").alias("entries"))
+    return new.unionByName(links.select(*keys, F.lit(0).cast("bigint").alias("entries")))
+
 
+def add_entries(rows: DataFrame) -> DataFrame:
+    """One row for each hour, target and source, with the sum of its entries."""
+    return rows.groupBy(*HOURLY_KEYS, "src_page_id").agg(F.sum("entries").alias("entries"))
+
+
+def count_sources(rows: DataFrame, *keys: str) -> DataFrame:
+    """Entries and sources of each hour and target, from one row for each source."""
+    return rows.groupBy(*HOURLY_KEYS, *keys).agg(F.sum("entries").alias("entries"), F.count("*").alias("sources"))
+
+
+def hourly_counts(links: DataFrame) -> DataFrame:
+    """``window_start, dst_title, entries, sources`` per hour of recording."""
+    return count_sources(add_entries(hourly_entries(links)))
+
+
+def merge_hourly(folder: str) -> Callable[[DataFrame, int], None]:
+    """Adds each micro-batch to the tables in ``folder`` once, also where it is replayed after a stop.
+
+    The staged buckets of a batch stay until the next one is merged; only then is it sure
+    that the batch won't come again.
+    """
+    sources, totals = hourly_sources_table(folder), hourly_table(folder)
+    made: list[int] = []
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = not path_exists(spark, sources.staged(batch_id))
+        rows = add_entries(batch).persist()
+        if not new:  # nothing else reads a staged batch again, but the stream has to save its state
+            rows.count()
+        staged = sources.stage(rows, batch_id)
+        rows.unpersist()
+        sources.publish(spark, batch_id)
+        totals.replace(count_sources(staged, BUCKET))
+        while made and made[0] < batch_id:
+            remove_made(spark, sources.staged(made.pop(0)))
+        if new:
+            made.append(batch_id)
+
+    return each
+
+
+def merge_totals(folder: str) -> Callable[[DataFrame, int], None]:
+    """Puts the new totals of each micro-batch into the table in ``folder``."""
+    table = totals_table(folder)
 
-def _start(counts: DataFrame, table: KeyedTable, folder: str, available_now: bool):
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if path_exists(batch.sparkSession, table.staged(batch_id)):
+            batch.count()  # saves the stream's state where the batch was staged before a stop
         table.upsert(batch, batch_id)
         batch.unpersist()
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-    )
+    return each
+
+
+def _start(rows: DataFrame, each: Callable[[DataFrame, int], None], folder: str, available_now: bool):
+    writer = rows.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -96,7 +151,7 @@ def start_inlink_totals(
 ):
     """Start the running in-link totals stream over the link files at ``links_path``."""
     counts = inlink_totals(stream_table(stateful_session(spark), links_path, max_files_per_trigger))
-    return _start(counts, totals_table(folder), folder, available_now)
+    return _start(counts, merge_totals(folder), folder, available_now)
 
 
 def start_hourly_counts(
@@ -104,8 +159,8 @@ def start_hourly_counts(
     available_now: bool = True,
 ):
     """Start the per-hour link count stream over the link files at ``links_path``."""
-    counts = hourly_counts(stream_table(stateful_session(spark), links_path, max_files_per_trigger))
-    return _start(counts, hourly_table(folder), folder, available_now)
+    rows = hourly_entries(stream_table(stateful_session(spark), links_path, max_files_per_trigger))
+    return _start(rows, merge_hourly(folder), folder, available_now)
 
 
 def current_totals(spark: SparkSession, folder: str) -> DataFrame:

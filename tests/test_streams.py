@@ -116,6 +116,23 @@ def test_a_batch_rewrites_only_its_buckets_and_survives_a_stop(spark, scratch):
     assert after.count() == 101 and 1 <= len(before - set(after.inputFiles())) <= 2
 
 
+def test_hourly_counts_are_kept_in_their_table_alone_and_added_once(spark, scratch):
+    frame = pd.read_parquet(f"{SOURCE}/site_links.parquet")
+    inbox, out = f"{scratch}/inbox", f"{scratch}/hourly"
+    _stage(_split(frame, f"{scratch}/pieces", 2, 6), inbox)
+    query = links.start_hourly_counts(spark, inbox, out, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert {o["operatorName"] for p in query.recentProgress for o in p["stateOperators"]} == {"dedupe"}
+    os.remove(f"{out}/_checkpoint/commits/1")  # stopped just before the last batch was noted as done
+    os.remove(f"{out}/_checkpoint/commits/.1.crc")
+    again = links.start_hourly_counts(spark, inbox, out, max_files_per_trigger=1)
+    again.awaitTermination()
+    assert [p["batchId"] for p in again.recentProgress][:1] == [1]
+    expected = links.hourly_counts(spark.read.parquet(f"{SOURCE}/site_links.parquet"))
+    ok, why = same_rows(_rows(links.current_hourly(spark, out), expected.columns), _rows(expected, expected.columns))
+    assert ok, why
+
+
 def test_incremental_ranks_agree_with_a_full_run(spark, scratch):
     frame = pd.read_parquet(f"{SOURCE}/crawl_deltas.parquet")
     paths = _split(frame, f"{scratch}/pieces", 3, 9)
